@@ -163,3 +163,67 @@ def dim_municipio_lazy(spark: SparkSession, data_dir: str, release: int = LATEST
     return silver_of_edition(spark, data_dir, release).dim_municipio.select(
         "municipio_id", "nome_municipio", F.col("uf_id").cast("long")
     )
+
+
+# -- raw workbooks -------------------------------------------------------------------
+
+
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "workbook_files")
+
+
+def workbook_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sheet of every readable workbook, in workbook order."""
+    from silverbook.sources import workbooks as wb
+
+    return wb.sheet_records(wb.decode_workbooks(_files(spark, data_dir), with_rows=False))
+
+
+def workbook_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows 4..5601 of sheets 0-2 of every readable workbook, cells A..W as text."""
+    from silverbook.sources import workbooks as wb
+
+    return wb.row_records(wb.decode_workbooks(_files(spark, data_dir)))
+
+
+def name_year_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scanned rows in the wide bronze shape, columns bound by position."""
+    from silverbook.operators.reshape import name_year_columns as name_cols
+
+    return name_cols(workbook_range_scan(spark, data_dir))
+
+
+def workbook_layout_check(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Accept or reject every incoming workbook; rejected ones go to a quarantine table."""
+    from silverbook.sources import workbooks as wb
+
+    decoded = wb.decode_workbooks(_files(spark, data_dir), with_rows=False)
+    report = wb.layout_report(decoded).checkpoint(eager=True)
+    store = _store(spark, store_root, "quarantine")
+    store.create_namespace()
+    store.replace(report.where(~F.col("accepted")), "quarantine_workbooks")
+    return report.drop("reason")
+
+
+def duplicate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workbooks present more than once under different paths with identical bytes."""
+    from silverbook.sources import workbooks as wb
+
+    groups = wb.duplicate_groups(wb.file_digests(_files(spark, data_dir)))
+    return groups.where(F.col("copies") >= 2).select("path", "canonical_path", "copies")
+
+
+def bronze_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted workbooks decoded into wide, all-text bronze rows tagged by measure."""
+    from silverbook.sources import workbooks as wb
+
+    decoded = wb.decode_workbooks(_files(spark, data_dir)).checkpoint(eager=True)
+    return wb.bronze_rows(decoded)
+
+
+def silver_load_from_workbooks(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Raw workbooks to the six silver tables, tagged."""
+    from silverbook.plans.silver import load_silver_from_workbooks
+
+    store = _store(spark, store_root, "silver")
+    return load_silver_from_workbooks(spark, _files(spark, data_dir), store).tagged()

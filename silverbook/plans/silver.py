@@ -198,3 +198,31 @@ def gdp_facts(spark: SparkSession, bronze_pib: DataFrame, layout: Layout = DEFAU
     """
     first = layout.measures[0]
     return build_silver(spark, {m: bronze_pib for m in layout.measures}, layout).facts[first]
+
+
+def load_silver_from_workbooks(
+    spark: SparkSession,
+    files: DataFrame,
+    store: TableStore,
+    layout: Layout = DEFAULT_LAYOUT,
+) -> SilverTables:
+    """The whole job from raw workbooks: validate, stage bronze, write the six tables.
+
+    The files are decoded once; the decoded records are checkpointed so the
+    layout report and the three bronze tables reuse them without decoding
+    again, and a lost executor does not force a re-decode. Rejected files
+    go to the ``quarantine_workbooks`` table with their reason; accepted
+    rows are staged as ``bronze_<measure>`` tables before the load.
+    """
+    from silverbook.sources import workbooks as wb
+
+    decoded = wb.decode_workbooks(files, layout).checkpoint(eager=True)
+    report = wb.layout_report(decoded, layout)
+    store.create_namespace()
+    store.replace(report.where(~F.col("accepted")), "quarantine_workbooks")
+    staged = wb.bronze_rows(decoded, layout)
+    bronze = {}
+    for m, df in wb.bronze_by_measure(staged, layout).items():
+        store.replace(df, f"bronze_{m}")
+        bronze[m] = store.read(f"bronze_{m}")
+    return load_silver(spark, store, bronze, layout)
