@@ -227,3 +227,31 @@ def silver_load_from_workbooks(spark: SparkSession, data_dir: str, store_root: s
 
     store = _store(spark, store_root, "silver")
     return load_silver_from_workbooks(spark, _files(spark, data_dir), store).tagged()
+
+
+# -- analyses of one edition -----------------------------------------------------------
+
+
+def _analysis(name: str):
+    from silverbook.plans import analytics
+
+    fn = getattr(analytics, name)
+
+    def job(spark: SparkSession, data_dir: str, release: int = LATEST_EDITION) -> DataFrame:
+        return fn(silver_of_edition(spark, data_dir, release))
+
+    job.__name__ = name
+    job.__doc__ = fn.__doc__
+    return job
+
+
+state_year_totals = _analysis("state_year_totals")
+national_year_totals = _analysis("national_year_totals")
+municipality_state_share = _analysis("municipality_state_share")
+municipality_rank_in_state = _analysis("municipality_rank_in_state")
+top_municipalities_by_state = _analysis("top_municipalities_by_state")
+pib_yoy_growth = _analysis("pib_yoy_growth")
+pib_cagr = _analysis("pib_cagr")
+tax_share_of_pib = _analysis("tax_share_of_pib")
+concentration_hhi_by_state_year = _analysis("concentration_hhi_by_state_year")
+gini_by_state_year = _analysis("gini_by_state_year")
