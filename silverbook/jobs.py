@@ -255,3 +255,95 @@ pib_cagr = _analysis("pib_cagr")
 tax_share_of_pib = _analysis("tax_share_of_pib")
 concentration_hhi_by_state_year = _analysis("concentration_hhi_by_state_year")
 gini_by_state_year = _analysis("gini_by_state_year")
+
+
+# -- quality reports -------------------------------------------------------------------
+
+
+def dropped_row_report(
+    spark: SparkSession, data_dir: str, release: int = LATEST_EDITION, store_root: str | None = None
+) -> DataFrame:
+    """Rows the load drops, with reasons; also written to a quarantine table."""
+    from silverbook.plans import quality
+
+    report = quality.dropped_row_report(measure_rows(spark, data_dir, release))
+    store = _store(spark, store_root, "quarantine")
+    store.create_namespace()
+    store.replace(report, "dropped_rows")
+    return store.read("dropped_rows")
+
+
+def junk_cell_report(spark: SparkSession, data_dir: str, release: int = LATEST_EDITION) -> DataFrame:
+    from silverbook.plans import quality
+
+    return quality.junk_cell_report(measure_rows(spark, data_dir, release))
+
+
+def repeated_label_report(spark: SparkSession, data_dir: str, release: int = LATEST_EDITION) -> DataFrame:
+    from silverbook.plans import quality
+
+    return quality.repeated_label_report(measure_rows(spark, data_dir, release))
+
+
+def sheet_only_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    from silverbook.plans import quality
+    from silverbook.sources.landed import counted_rows
+
+    sheet_rows, manifest = _tables(spark, data_dir)
+    return quality.sheet_only_labels(counted_rows(sheet_rows, manifest, sheets=range(3)))
+
+
+def gdp_identity_check(spark: SparkSession, data_dir: str, release: int = LATEST_EDITION) -> DataFrame:
+    from silverbook.operators.facts import measure_long_union as stack
+    from silverbook.plans import quality
+
+    return quality.gdp_identity_check(stack(silver_of_edition(spark, data_dir, release).facts))
+
+
+def coverage_by_state_year(spark: SparkSession, data_dir: str, release: int = LATEST_EDITION) -> DataFrame:
+    from silverbook.plans import quality
+
+    return quality.coverage_by_state_year(measure_rows(spark, data_dir, release))
+
+
+def label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    from silverbook.plans import quality
+
+    return quality.label_spelling_variants(read_table(spark, data_dir, "sheet_rows"))
+
+
+def subtotal_reconciliation(spark: SparkSession, data_dir: str, release: int = LATEST_EDITION) -> DataFrame:
+    from silverbook.plans import quality
+
+    return quality.subtotal_reconciliation(measure_rows(spark, data_dir, release))
+
+
+def workbook_sheet_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from silverbook.plans import quality
+    from silverbook.sources.landed import counted_rows
+
+    sheet_rows, manifest = _tables(spark, data_dir)
+    return quality.workbook_sheet_profile(counted_rows(sheet_rows, manifest))
+
+
+# -- deliveries ------------------------------------------------------------------------
+
+
+def latest_delivery_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    from silverbook.plans import deliveries
+
+    sheet_rows, manifest = _tables(spark, data_dir)
+    return deliveries.latest_delivery_per_file(manifest, sheet_rows)
+
+
+def manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from silverbook.plans import deliveries
+
+    files = _files(spark, data_dir).select("path", "modification_time")
+    return deliveries.manifest_reconciliation(read_table(spark, data_dir, "release_manifest"), files)
+
+
+def delivery_latency_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    from silverbook.plans import deliveries
+
+    return deliveries.delivery_latency_by_release(read_table(spark, data_dir, "release_manifest"))

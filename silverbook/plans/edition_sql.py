@@ -18,10 +18,14 @@ def _states_values() -> str:
     )
 
 
-def edition_prelude(release: int | None) -> str:
-    """The shared ``WITH`` clause; ``release=None`` keeps every edition."""
+def edition_prelude(release: int | None, all_sheets: bool = False) -> str:
+    """The shared ``WITH`` clause; ``release=None`` keeps every edition.
+
+    ``edition`` holds the measure sheets only, unless ``all_sheets``.
+    """
     years = ", ".join(DEFAULT_LAYOUT.year_cols)
     release_filter = "" if release is None else f"l.release = {release} AND "
+    sheet_filter = "TRUE" if all_sheets else "s.sheet_index IN (0, 1, 2)"
     return f"""
 WITH deliveries AS (
     SELECT DISTINCT delivery_id, source_file, release, landed_at FROM release_manifest
@@ -35,7 +39,7 @@ latest AS (
 ),
 edition AS (
     SELECT s.*, l.release FROM sheet_rows s JOIN latest l ON s.delivery_id = l.delivery_id
-    WHERE {release_filter}s.sheet_index IN (0, 1, 2)
+    WHERE {release_filter}{sheet_filter}
 ),
 uf AS (
     SELECT CAST(uf_id AS BIGINT) AS uf_id, sigla_uf, nome_uf FROM (VALUES
@@ -72,3 +76,4 @@ facts AS (
 
 EDITION_2024_PRELUDE = edition_prelude(2024)
 ALL_EDITIONS_PRELUDE = edition_prelude(None)
+ALL_SHEETS_PRELUDE = edition_prelude(None, all_sheets=True)

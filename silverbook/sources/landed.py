@@ -112,3 +112,14 @@ def edition_rows(
 def measure_sheet(rows: DataFrame, sheet_index: int) -> DataFrame:
     """The bronze table of one measure: the rows of one sheet position."""
     return rows.where(F.col("sheet_index") == sheet_index)
+
+
+def epoch_micros(df: DataFrame, col: str) -> F.Column:
+    """Microseconds since 1970-01-01 UTC for a TIMESTAMP or TIMESTAMP_NTZ column.
+
+    Wall-clock (NTZ) times in the landed tables are UTC, so both kinds give
+    the same instant whatever the session time zone is.
+    """
+    if isinstance(df.schema[col].dataType, T.TimestampNTZType):
+        return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(col))
+    return F.unix_micros(F.col(col))
