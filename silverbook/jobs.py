@@ -347,3 +347,97 @@ def delivery_latency_by_release(spark: SparkSession, data_dir: str) -> DataFrame
     from silverbook.plans import deliveries
 
     return deliveries.delivery_latency_by_release(read_table(spark, data_dir, "release_manifest"))
+
+
+# -- across editions and durable tables --------------------------------------------------
+
+
+def _all_measure_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from silverbook.sources.landed import counted_rows
+
+    sheet_rows, manifest = _tables(spark, data_dir)
+    return counted_rows(sheet_rows, manifest, sheets=range(len(DEFAULT_LAYOUT.measures)))
+
+
+def _releases(rows: DataFrame) -> list[int]:
+    return sorted(r[0] for r in rows.select("release").distinct().collect())  # a handful of editions
+
+
+def edition_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    from silverbook.plans import revisions
+
+    return revisions.edition_revision_diff(_all_measure_rows(spark, data_dir))
+
+
+def revision_summary_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    from silverbook.plans import revisions
+
+    return revisions.revision_summary_by_year(_all_measure_rows(spark, data_dir))
+
+
+def release_upsert_facts(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Merge every edition, oldest first, into the durable current-facts table."""
+    from silverbook.plans import revisions
+
+    rows = _all_measure_rows(spark, data_dir)
+    store = _store(spark, store_root, "silver")
+    store.create_namespace()
+    return revisions.upsert_editions(store, rows, _releases(rows))
+
+
+def scd2_municipality_history(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Merge every edition's members, oldest first, into the durable history table."""
+    from silverbook.plans import revisions
+
+    rows = _all_measure_rows(spark, data_dir)
+    store = _store(spark, store_root, "silver")
+    store.create_namespace()
+    return revisions.history_by_edition(store, rows, _releases(rows))
+
+
+def write_if_absent(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Write the 2023 municipality dimension, then the 2024 one if absent; read back."""
+    store = _store(spark, store_root, "silver")
+    store.create_namespace()
+    for release in (2023, 2024):
+        store.write_if_absent(silver_of_edition(spark, data_dir, release).dim_municipio, "dim_municipio")
+    return store.read("dim_municipio")
+
+
+def write_replace(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Write the 2023 GDP facts, then replace them with the 2024 ones; read back."""
+    store = _store(spark, store_root, "silver")
+    store.create_namespace()
+    for release in (2023, 2024):
+        store.replace(silver_of_edition(spark, data_dir, release).facts["pib"], "fact_pib")
+    return store.read("fact_pib")
+
+
+def silver_rerun_keeps_dimensions(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load 2023, then rerun with 2024 keeping the dimensions; the six tables after the rerun."""
+    from silverbook.plans import durable
+
+    store = _store(spark, store_root, "silver")
+    first, second = (measure_rows(spark, data_dir, r) for r in (2023, 2024))
+    return durable.rerun_keeping_dimensions(spark, store, first, second).tagged()
+
+
+def stable_key_incremental_load(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load 2023, then add 2024 with stable municipality keys; the merged dimension and facts."""
+    from silverbook.plans import durable
+
+    store = _store(spark, store_root, "silver")
+    first, second = (measure_rows(spark, data_dir, r) for r in (2023, 2024))
+    tagged = durable.incremental_with_stable_keys(spark, store, first, second).tagged()
+    tables = ("dim_municipio", "fact_pib", "fact_imp", "fact_valor_add")
+    return tagged.where(F.col("table_name").isin(*tables)).select("table_name", "id", "name", "uf_id", "ano_id", "valor")
+
+
+def silver_export_partitioned(spark: SparkSession, data_dir: str, export_root: str | None = None) -> DataFrame:
+    """Publish 2024 facts partitioned by year, then 2023 replacing only its years; read all back."""
+    from silverbook.plans import durable
+
+    root = export_root or scratch_folder(spark, "export")
+    for release in (2024, 2023):
+        durable.publish_facts(root, silver_of_edition(spark, data_dir, release))
+    return durable.read_published(spark, root)
