@@ -441,3 +441,56 @@ def silver_export_partitioned(spark: SparkSession, data_dir: str, export_root: s
     for release in (2024, 2023):
         durable.publish_facts(root, silver_of_edition(spark, data_dir, release))
     return durable.read_published(spark, root)
+
+
+# -- streams ---------------------------------------------------------------------------
+
+
+def _stream_of(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    from silverbook.streaming.common import table_stream
+
+    schema = read_table(spark, data_dir, name).schema
+    return table_stream(spark, data_dir, name, schema, max_files_per_trigger)
+
+
+def stream_manifest_dedup(spark: SparkSession, data_dir: str, work_root: str | None = None) -> DataFrame:
+    """Deduplicate announcements as a stream; the deduplicated deliveries."""
+    from silverbook.streaming.manifest import dedup_announcements
+
+    root = work_root or scratch_folder(spark, "stream-manifest")
+    query = dedup_announcements(_stream_of(spark, data_dir, "release_manifest"), f"{root}/out", f"{root}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/out")
+
+
+def stream_late_delivery_watermark(spark: SparkSession, data_dir: str, work_root: str | None = None) -> DataFrame:
+    """Classify deliveries as on time or late as they land; counts per edition and status."""
+    from silverbook.streaming.manifest import lateness_counts, lateness_stream
+
+    root = work_root or scratch_folder(spark, "stream-late")
+    query = lateness_stream(_stream_of(spark, data_dir, "release_manifest"), root, f"{root}/checkpoint")
+    query.awaitTermination()
+    return lateness_counts(spark, root)
+
+
+def stream_state_year_totals(spark: SparkSession, data_dir: str, work_root: str | None = None) -> DataFrame:
+    """Running totals per edition, state, measure and year over streamed landed rows."""
+    from silverbook.streaming.landed import TOTALS_TABLE, totals_stream
+
+    root = work_root or scratch_folder(spark, "stream-totals")
+    store = TableStore(spark, root, register=False)
+    manifest = read_table(spark, data_dir, "release_manifest")
+    query = totals_stream(_stream_of(spark, data_dir, "sheet_rows"), manifest, store, f"{root}/checkpoint")
+    query.awaitTermination()
+    return store.read(TOTALS_TABLE)
+
+
+def workbook_stream_ingest(spark: SparkSession, data_dir: str, work_root: str | None = None) -> DataFrame:
+    """Load arriving workbooks continuously into the silver tables; the tables at the end."""
+    from silverbook.streaming.workbooks import current_silver, workbook_stream
+
+    root = work_root or scratch_folder(spark, "stream-workbooks")
+    store = TableStore(spark, f"{root}/tables")
+    query = workbook_stream(_stream_of(spark, data_dir, "workbook_files"), f"{root}/staging", store, f"{root}/checkpoint")
+    query.awaitTermination()
+    return current_silver(store).tagged()
