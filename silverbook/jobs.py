@@ -494,3 +494,34 @@ def workbook_stream_ingest(spark: SparkSession, data_dir: str, work_root: str |
     query = workbook_stream(_stream_of(spark, data_dir, "workbook_files"), f"{root}/staging", store, f"{root}/checkpoint")
     query.awaitTermination()
     return current_silver(store).tagged()
+
+
+# -- estimates, samples and models -------------------------------------------------------
+
+
+def _on_edition(module: str, name: str, attr: str | None = None):
+    def job(spark: SparkSession, data_dir: str, release: int = LATEST_EDITION) -> DataFrame:
+        import importlib
+
+        fn = getattr(importlib.import_module(f"silverbook.plans.{module}"), attr or name)
+        return fn(silver_of_edition(spark, data_dir, release))
+
+    job.__name__ = name
+    return job
+
+
+pib_percentiles_approx = _on_edition("estimates", "pib_percentiles_approx")
+heavy_municipalities_approx = _on_edition("estimates", "heavy_municipalities_approx", "heavy_municipalities")
+stratified_municipality_sample = _on_edition("estimates", "stratified_municipality_sample", "stratified_sample")
+suppressed_cell_interpolation = _on_edition("modeling", "suppressed_cell_interpolation")
+outlier_cells = _on_edition("modeling", "outlier_cells")
+pib_trend_forecast = _on_edition("modeling", "pib_trend_forecast")
+growth_profile_clusters = _on_edition("modeling", "growth_profile_clusters")
+
+
+def distinct_municipalities_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct municipality labels per edition and state over all landed rows."""
+    from silverbook.plans.estimates import distinct_municipalities_approx as estimate
+
+    sheet_rows, manifest = _tables(spark, data_dir)
+    return estimate(sheet_rows, manifest)

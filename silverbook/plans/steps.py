@@ -29,6 +29,7 @@ from silverbook.operators.dimensions import (
 from silverbook.operators.facts import lookup_municipality_key, lookup_year_key
 from silverbook.operators.keys import distinct_members, ordered_surrogate_key
 from silverbook.operators.reshape import municipality_rows, unpivot_years
+from silverbook.plans.edition_sql import EDITION_2024_PRELUDE
 
 
 def distinct_labels(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
@@ -126,3 +127,73 @@ def municipality_keyed_rows(
 def label_ranks(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Every distinct label numbered 1..n in byte order, gap-free."""
     return ordered_surrogate_key(distinct_labels(sheet_rows, layout), [layout.label_col], "id")
+
+
+# -- plain-SQL statements (DuckDB dialect), for checking ----------------------------
+
+_YEARS = ", ".join(DEFAULT_LAYOUT.year_cols)
+
+LABEL_NAME_SQL = """
+SELECT localidade, substring(localidade, 1, length(localidade) - 5) AS nome_municipio
+FROM (SELECT DISTINCT localidade FROM sheet_rows WHERE localidade IS NOT NULL) t
+"""
+
+LABEL_STATE_CODE_SQL = """
+SELECT localidade, substring(right(localidade, 3), 1, 2) AS sigla_uf
+FROM (SELECT DISTINCT localidade FROM sheet_rows WHERE localidade IS NOT NULL) t
+"""
+
+SENTINEL_TO_NULL_SQL = f"""
+SELECT texto, CASE WHEN texto = '...' THEN NULL ELSE texto END AS valor_texto
+FROM (SELECT DISTINCT texto FROM sheet_rows UNPIVOT (texto FOR c IN ({_YEARS}))) t
+"""
+
+STRICT_DOUBLE_SQL = f"""
+SELECT texto,
+       CASE WHEN texto = '...' THEN 'suppressed'
+            WHEN regexp_full_match(texto, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN 'number'
+            ELSE 'junk' END AS kind,
+       CASE WHEN regexp_full_match(texto, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN CAST(texto AS DOUBLE) END AS valor
+FROM (SELECT DISTINCT texto FROM sheet_rows UNPIVOT (texto FOR c IN ({_YEARS}))) t
+"""
+
+MUNICIPALITY_ROWS_SQL = EDITION_2024_PRELUDE + """
+SELECT source_file, sheet_index, row_no, localidade FROM edition WHERE localidade LIKE '%)'
+"""
+
+UNPIVOT_YEARS_SQL = EDITION_2024_PRELUDE + f"""
+SELECT source_file, row_no, localidade, coluna_ano, valor
+FROM (SELECT * FROM (SELECT * FROM edition WHERE sheet_index = 0 AND localidade LIKE '%)')
+      UNPIVOT (valor FOR coluna_ano IN ({_YEARS}))) u
+"""
+
+LOOKUP_YEAR_KEY_SQL = EDITION_2024_PRELUDE + f"""
+SELECT source_file, row_no, localidade, CAST(replace(coluna_ano, 'ano_', '') AS INTEGER) AS ano,
+       CAST(replace(coluna_ano, 'ano_', '') AS BIGINT) - 2001 AS ano_id, valor
+FROM (SELECT * FROM (SELECT * FROM edition WHERE sheet_index = 0 AND localidade LIKE '%)')
+      UNPIVOT (valor FOR coluna_ano IN ({_YEARS}))) u
+"""
+
+LOOKUP_STATE_KEY_SQL = EDITION_2024_PRELUDE + """
+SELECT source_file, row_no, nome AS nome_municipio, sigla AS sigla_uf, uf_id FROM known WHERE sheet_index = 0
+"""
+
+DISTINCT_MEMBERS_SQL = EDITION_2024_PRELUDE + """
+SELECT DISTINCT nome AS nome_municipio, uf_id FROM known WHERE sheet_index = 0
+"""
+
+MUNICIPALITY_WITH_STATE_SQL = EDITION_2024_PRELUDE + """
+SELECT CAST(d.municipio_id AS BIGINT) AS municipio_id, d.nome_municipio, u.sigla_uf
+FROM dim d JOIN uf u ON u.uf_id = d.uf_id
+"""
+
+LOOKUP_MUNICIPALITY_KEY_SQL = EDITION_2024_PRELUDE + """
+SELECT k.source_file, k.row_no, CAST(d.municipio_id AS BIGINT) AS municipio_id
+FROM known k JOIN dim d ON d.nome_municipio = k.nome AND d.uf_id = k.uf_id
+WHERE k.sheet_index = 1
+"""
+
+ORDERED_SURROGATE_KEY_SQL = """
+SELECT localidade, row_number() OVER (ORDER BY localidade) AS id
+FROM (SELECT DISTINCT localidade FROM sheet_rows WHERE localidade IS NOT NULL) t
+"""
