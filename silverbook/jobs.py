@@ -525,3 +525,13 @@ def distinct_municipalities_approx(spark: SparkSession, data_dir: str) -> DataFr
 
     sheet_rows, manifest = _tables(spark, data_dir)
     return estimate(sheet_rows, manifest)
+
+
+def pib_forecast_evaluation(spark: SparkSession, data_dir: str, release: int = LATEST_EDITION) -> DataFrame:
+    """Trend forecasts of one edition against the next year's values in the incoming workbooks."""
+    from silverbook.plans.modeling import forecast_evaluation
+    from silverbook.sources import workbooks as wb
+
+    decoded = wb.decode_workbooks(_files(spark, data_dir)).checkpoint(eager=True)
+    realised = wb.bronze_by_measure(wb.bronze_rows(decoded))[DEFAULT_LAYOUT.measures[0]]
+    return forecast_evaluation(silver_of_edition(spark, data_dir, release), realised)

@@ -94,3 +94,27 @@ def test_clusters_are_seeded_and_bounded(spark, mid_dir):
     assert out and len({r[1] for r in out}) <= 6
     again = rows_of(jobs.growth_profile_clusters(spark, mid_dir))
     assert sorted(out) == sorted(again)
+
+
+def test_forecast_evaluation_matches_brute_force(spark, mid_dir):
+    from silverbook.sources import workbooks as wb
+
+    out = rows_of(jobs.pib_forecast_evaluation(spark, mid_dir))
+    assert out
+    fits = {r[0]: r[3] for r in rows_of(jobs.pib_trend_forecast(spark, mid_dir))}
+    bronze = wb.bronze_rows(wb.decode_workbooks(read_files(spark, mid_dir)))
+    realised: dict = {}
+    for label, v in rows_of(bronze.where("measure = 'pib'").select("localidade", "ano_2023")):
+        if label and label.endswith(")") and v is not None and v.lstrip("-").replace(".", "", 1).isdigit():
+            key = (label[:-5], label[-3:-1])
+            realised[key] = realised.get(key, 0.0) + float(v)
+    for m, name, uf, _, forecast, real, ape in out:
+        assert math.isclose(forecast, fits[m], rel_tol=1e-9)
+        assert math.isclose(real, realised[(name, uf)], rel_tol=1e-12)
+        assert ape is None or math.isclose(ape, abs(forecast - real) / abs(real), rel_tol=1e-9)
+
+
+def read_files(spark, d):
+    from silverbook.sources.landed import read_table
+
+    return read_table(spark, d, "workbook_files")
