@@ -64,26 +64,47 @@ def duck(data_dir: str, sql: str) -> list[tuple]:
     return [tuple(r) for r in con.execute(sql).fetchall()]
 
 
-def _norm(v, digits: int):
+def _coarse(v):
+    """Sort key: doubles rounded to 6 significant digits, so near-equal rows sort together."""
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
+        return ("f", "nan" if math.isnan(v) else float(f"{v:.6g}"))
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    return v
-
-
-def same_rows(actual: list, expected: list, digits: int = 6) -> bool:
-    """Multiset equality of row tuples, with doubles compared to ``digits`` places."""
-    a = Counter(tuple(_norm(x, digits) for x in r) for r in actual)
-    e = Counter(tuple(_norm(x, digits) for x in r) for r in expected)
-    if a != e:
-        missing = list((e - a).items())[:5]
-        extra = list((a - e).items())[:5]
-        print("missing:", missing)
-        print("extra:", extra)
-    return a == e
+        return ("l", tuple(_coarse(x) for x in v))
+    return ("n", "") if v is None else ("v", str(type(v)), v)
+
+
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool) and not isinstance(b, bool):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=rel)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(actual: list, expected: list, digits: int = 9) -> bool:
+    """Multiset equality of row tuples; doubles agree to a relative ``10**-digits``."""
+    rel = 10.0 ** -digits
+    a = sorted(actual, key=lambda r: tuple(_coarse(x) for x in r))
+    e = sorted(expected, key=lambda r: tuple(_coarse(x) for x in r))
+    if len(a) != len(e):
+        print("row counts differ:", len(a), len(e))
+        ca, ce = Counter(map(_key, a)), Counter(map(_key, e))
+        print("missing:", list((ce - ca).items())[:5])
+        print("extra:", list((ca - ce).items())[:5])
+        return False
+    for x, y in zip(a, e):
+        if len(x) != len(y) or not all(_close(p, q, rel) for p, q in zip(x, y)):
+            print("first difference:", x, y)
+            return False
+    return True
+
+
+def _key(r):
+    return tuple(_coarse(x) for x in r)
 
 
 def rows_of(df) -> list[tuple]:

@@ -64,7 +64,7 @@ def test_sample_is_seeded_and_covers_every_state(spark, mid_dir):
 @pytest.mark.parametrize("data", ["mid_dir", "odd_dir"])
 def test_models_match_sql(spark, request, data, name, sql):
     d = request.getfixturevalue(data)
-    assert same_rows(rows_of(getattr(jobs, name)(spark, d)), duck(d, sql), digits=4)
+    assert same_rows(rows_of(getattr(jobs, name)(spark, d)), duck(d, sql))
 
 
 def test_trend_matches_numpy(spark, mid_dir):
