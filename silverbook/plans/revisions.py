@@ -48,21 +48,38 @@ def edition_values(rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFram
     return cells.groupBy("release", *KEY).agg(F.max("v").alias("value")).where(F.col("value").isNotNull())
 
 
+def consecutive_pairs(vals: DataFrame) -> DataFrame:
+    """Per key, each edition's value next to the previous edition's: ``KEY, release, prev, value``.
+
+    Values are gathered per key (at most one per edition, so the group size
+    is bounded by the number of editions) and paired inside the group,
+    which replaces a self-join of the whole value table with one shuffle.
+    """
+    history = vals.groupBy(*KEY).agg(F.array_sort(F.collect_list(F.struct("release", "value"))).alias("h"))
+    pairs = F.filter(
+        F.arrays_zip(F.slice("h", 1, F.size("h") - 1).alias("a"), F.slice("h", 2, F.size("h") - 1).alias("b")),
+        lambda p: p["b"]["release"] == p["a"]["release"] + 1,
+    )
+    exploded = history.where(F.size("h") >= 2).select(*KEY, F.explode(pairs).alias("p"))
+    return exploded.select(
+        *KEY,
+        F.col("p.b.release").alias("release"),
+        F.col("p.a.value").alias("prev"),
+        F.col("p.b.value").alias("value"),
+    )
+
+
 def edition_revision_diff(rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Every value that changed from one edition to the next."""
-    vals = edition_values(rows, layout)
-    prev = vals.select(*KEY, (F.col("release") + 1).alias("release"), F.col("value").alias("previous_value"))
-    both = vals.join(prev, [*KEY, "release"], "inner")
-    return both.where(F.col("value") != F.col("previous_value")).select(
-        *KEY, F.col("release").alias("edition"), "previous_value", F.col("value").alias("current_value")
+    both = consecutive_pairs(edition_values(rows, layout))
+    return both.where(F.col("value") != F.col("prev")).select(
+        *KEY, F.col("release").alias("edition"), F.col("prev").alias("previous_value"), F.col("value").alias("current_value")
     )
 
 
 def revision_summary_by_year(rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Per edition, measure and year: keys compared, keys revised and mean relative change."""
-    vals = edition_values(rows, layout)
-    prev = vals.select(*KEY, (F.col("release") + 1).alias("release"), F.col("value").alias("prev"))
-    both = vals.join(prev, [*KEY, "release"], "inner")
+    both = consecutive_pairs(edition_values(rows, layout))
     rel = F.when(F.col("prev") != 0, F.abs(F.col("value") - F.col("prev")) / F.abs(F.col("prev")))
     return both.groupBy(F.col("release").alias("edition"), "measure", "ano").agg(
         F.count("*").alias("compared"),
@@ -85,13 +102,13 @@ def _chosen_values(cells: DataFrame, current: DataFrame | None, layout: Layout)
     return typed.groupBy(*KEY).agg(F.max("v").alias("valor"), F.max("release").alias("edition"))
 
 
-def merge_edition(current: DataFrame | None, rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-    """The current fact table after applying the rows of one edition.
+def merge_edition(current: DataFrame | None, cells: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """The current fact table after applying the member cells of one edition.
 
     For every key the edition publishes, its value replaces the held one
     unless a later edition already holds the key; other keys stay.
     """
-    new = _chosen_values(member_cells(rows, layout), current, layout)
+    new = _chosen_values(cells, current, layout)
     if current is None:
         return new.select(*KEY, "valor", "edition")
     kept = current.join(new.select(*KEY), KEY, "left_anti")
@@ -101,10 +118,15 @@ def merge_edition(current: DataFrame | None, rows: DataFrame, layout: Layout = D
 def upsert_editions(
     store: TableStore, rows: DataFrame, releases: Iterable[int], layout: Layout = DEFAULT_LAYOUT
 ) -> DataFrame:
-    """Apply editions in the given order to the durable current-facts table; return it."""
+    """Apply editions in the given order to the durable current-facts table; return it.
+
+    The member cells of all editions are computed once and checkpointed;
+    each edition then reads only its own cells.
+    """
+    cells = member_cells(rows, layout).checkpoint(eager=True)
     for release in releases:
         current = store.read(UPSERT_TABLE) if store.exists(UPSERT_TABLE) else None
-        merged = merge_edition(current, rows.where(F.col("release") == release), layout)
+        merged = merge_edition(current, cells.where(F.col("release") == release), layout)
         store.replace(merged, UPSERT_TABLE)
     return store.read(UPSERT_TABLE)
 

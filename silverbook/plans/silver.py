@@ -212,7 +212,8 @@ def load_silver_from_workbooks(
     layout report and the three bronze tables reuse them without decoding
     again, and a lost executor does not force a re-decode. Rejected files
     go to the ``quarantine_workbooks`` table with their reason; accepted
-    rows are staged as ``bronze_<measure>`` tables before the load.
+    rows are staged in one write as the ``bronze`` table, one partition
+    folder per measure, before the load.
     """
     from silverbook.sources import workbooks as wb
 
@@ -220,9 +221,6 @@ def load_silver_from_workbooks(
     report = wb.layout_report(decoded, layout)
     store.create_namespace()
     store.replace(report.where(~F.col("accepted")), "quarantine_workbooks")
-    staged = wb.bronze_rows(decoded, layout)
-    bronze = {}
-    for m, df in wb.bronze_by_measure(staged, layout).items():
-        store.replace(df, f"bronze_{m}")
-        bronze[m] = store.read(f"bronze_{m}")
+    store.replace(wb.bronze_rows(decoded, layout), "bronze", partition_by="measure")
+    bronze = wb.bronze_by_measure(store.read("bronze"), layout)
     return load_silver(spark, store, bronze, layout)

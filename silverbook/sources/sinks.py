@@ -83,12 +83,15 @@ class TableStore:
             raise FileNotFoundError(f"table {self.namespace}.{name} has no committed version under {self.root}")
         return self.spark.read.parquet(path)
 
-    def replace(self, df: DataFrame, name: str) -> str:
+    def replace(self, df: DataFrame, name: str, partition_by: str | None = None) -> str:
         """Write ``df`` as the new current version of ``name``; returns its folder."""
         versions = self._versions(name)
         nxt = (versions[-1][0] + 1) if versions else 1
         path = self._version_path(name, nxt)
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
         self._register(name, path)
         return path
 
