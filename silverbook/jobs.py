@@ -16,14 +16,15 @@ from silverbook.operators.dimensions import dim_uf, municipality_with_state
 from silverbook.plans import steps
 from silverbook.plans.silver import SilverTables, bronze_by_measure, build_silver, load_silver
 from silverbook.session import scratch_folder
-from silverbook.sources.landed import edition_rows, read_table
+from silverbook.sources.landed import edition_rows, read_table, spread_small
 from silverbook.sources.sinks import TableStore
 
 LATEST_EDITION = 2024
 
 
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "sheet_rows"), read_table(spark, data_dir, "release_manifest")
+    rows = spread_small(read_table(spark, data_dir, "sheet_rows"))
+    return rows, read_table(spark, data_dir, "release_manifest")
 
 
 def measure_rows(spark: SparkSession, data_dir: str, release: int = LATEST_EDITION, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
@@ -99,23 +100,23 @@ def measure_long_union(spark: SparkSession, data_dir: str, release: int = LATEST
 
 
 def label_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    return steps.label_names(read_table(spark, data_dir, "sheet_rows"))
+    return steps.label_names(spread_small(read_table(spark, data_dir, "sheet_rows")))
 
 
 def label_state_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    return steps.label_state_codes(read_table(spark, data_dir, "sheet_rows"))
+    return steps.label_state_codes(spread_small(read_table(spark, data_dir, "sheet_rows")))
 
 
 def year_from_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    return steps.year_columns(read_table(spark, data_dir, "sheet_rows"))
+    return steps.year_columns(spread_small(read_table(spark, data_dir, "sheet_rows")))
 
 
 def sentinel_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    return steps.sentinel_map(read_table(spark, data_dir, "sheet_rows"))
+    return steps.sentinel_map(spread_small(read_table(spark, data_dir, "sheet_rows")))
 
 
 def strict_double(spark: SparkSession, data_dir: str) -> DataFrame:
-    return steps.text_kinds(read_table(spark, data_dir, "sheet_rows"))
+    return steps.text_kinds(spread_small(read_table(spark, data_dir, "sheet_rows")))
 
 
 def municipality_rows(spark: SparkSession, data_dir: str, release: int = LATEST_EDITION) -> DataFrame:
@@ -156,7 +157,7 @@ def lookup_municipality_key(spark: SparkSession, data_dir: str, release: int = L
 
 
 def ordered_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    return steps.label_ranks(read_table(spark, data_dir, "sheet_rows"))
+    return steps.label_ranks(spread_small(read_table(spark, data_dir, "sheet_rows")))
 
 
 def dim_municipio_lazy(spark: SparkSession, data_dir: str, release: int = LATEST_EDITION) -> DataFrame:
@@ -309,7 +310,7 @@ def coverage_by_state_year(spark: SparkSession, data_dir: str, release: int = LA
 def label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     from silverbook.plans import quality
 
-    return quality.label_spelling_variants(read_table(spark, data_dir, "sheet_rows"))
+    return quality.label_spelling_variants(spread_small(read_table(spark, data_dir, "sheet_rows")))
 
 
 def subtotal_reconciliation(spark: SparkSession, data_dir: str, release: int = LATEST_EDITION) -> DataFrame:

@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from silverbook.functions.columns import number_or_null, strict_double
+from silverbook.functions.columns import cell_kind, number_or_null, strict_double
 from silverbook.layout import DEFAULT_LAYOUT, Layout
 from silverbook.operators.reshape import unpivot_years
 from silverbook.plans.edition_sql import ALL_EDITIONS_PRELUDE
@@ -93,26 +93,52 @@ def revision_summary_by_year(rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -
 UPSERT_TABLE = "current_facts"
 
 
-def _chosen_values(cells: DataFrame, current: DataFrame | None, layout: Layout) -> DataFrame:
-    """Values of one edition for the keys it wins; only those cells are parsed (strictly)."""
-    if current is not None:
-        held = current.select(*KEY, F.col("edition").alias("_held"))
-        cells = cells.join(held, KEY, "left").where(F.col("_held").isNull() | (F.col("release") >= F.col("_held")))
-    typed = cells.withColumn("v", strict_double("texto", layout.suppressed))
-    return typed.groupBy(*KEY).agg(F.max("v").alias("valor"), F.max("release").alias("edition"))
-
-
 def merge_edition(current: DataFrame | None, cells: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """The current fact table after applying the member cells of one edition.
 
     For every key the edition publishes, its value replaces the held one
-    unless a later edition already holds the key; other keys stay.
+    unless a later edition already holds the key; other keys stay. Held
+    rows and new cells meet in one aggregation by key (one shuffle). Junk
+    texts are counted rather than parsed, and fail the job only for keys
+    the new edition wins, so superseded cells are never judged.
     """
-    new = _chosen_values(cells, current, layout)
-    if current is None:
-        return new.select(*KEY, "valor", "edition")
-    kept = current.join(new.select(*KEY), KEY, "left_anti")
-    return kept.select(*KEY, "valor", "edition").unionByName(new.select(*KEY, "valor", "edition"))
+    kind = cell_kind("texto", layout.suppressed)
+    new = cells.select(
+        *KEY,
+        F.lit(None).cast("double").alias("h_valor"),
+        F.lit(None).cast("int").alias("h_edition"),
+        number_or_null("texto").alias("n_valor"),
+        (kind == "junk").cast("long").alias("n_junk"),
+        F.when(kind == "junk", F.col("texto")).alias("n_text"),
+        F.col("release").cast("int").alias("n_edition"),
+    )
+    parts = [new]
+    if current is not None:
+        parts.append(
+            current.select(
+                *KEY,
+                F.col("valor").alias("h_valor"),
+                F.col("edition").cast("int").alias("h_edition"),
+                F.lit(None).cast("double").alias("n_valor"),
+                F.lit(0).cast("long").alias("n_junk"),
+                F.lit(None).cast("string").alias("n_text"),
+                F.lit(None).cast("int").alias("n_edition"),
+            )
+        )
+    both = parts[0] if len(parts) == 1 else parts[1].unionByName(parts[0])
+    agg = both.groupBy(*KEY).agg(
+        F.max("h_valor").alias("h_valor"),
+        F.max("h_edition").alias("h_edition"),
+        F.max("n_valor").alias("n_valor"),
+        F.sum("n_junk").alias("n_junk"),
+        F.max("n_text").alias("n_text"),
+        F.max("n_edition").alias("n_edition"),
+    )
+    wins = F.col("n_edition").isNotNull() & (F.col("h_edition").isNull() | (F.col("n_edition") >= F.col("h_edition")))
+    failed = F.raise_error(F.concat(F.lit("unparsable cell text: "), F.col("n_text"))).cast("double")
+    valor = F.when(wins, F.when(F.col("n_junk") > 0, failed).otherwise(F.col("n_valor"))).otherwise(F.col("h_valor"))
+    edition = F.when(wins, F.col("n_edition")).otherwise(F.col("h_edition"))
+    return agg.select(*KEY, valor.alias("valor"), edition.alias("edition"))
 
 
 def upsert_editions(

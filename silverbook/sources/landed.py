@@ -123,3 +123,17 @@ def epoch_micros(df: DataFrame, col: str) -> F.Column:
     if isinstance(df.schema[col].dataType, T.TimestampNTZType):
         return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(col))
     return F.unix_micros(F.col(col))
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer partitions than the cluster has cores.
+
+    A small table stored as one row group is read by one task, so all the
+    row-level work before the first shuffle would run serially. Such a
+    scan is redistributed over the cores; a large table, already split by
+    bytes into many partitions, is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -62,3 +62,16 @@ def test_history_reopens_after_gap(spark):
     h = merge_history(h, members(["A"]), 2022, 2021)
     h = merge_history(h, members(["A", "B"]), 2023, 2022)
     assert sorted(rows_of(h)) == [("A", "SP", 2021, 2023, True), ("B", "SP", 2021, 2021, False), ("B", "SP", 2023, 2023, True)]
+
+
+def test_merge_judges_only_winning_cells(spark):
+    from silverbook.plans.revisions import merge_edition
+
+    schema = "release int, name string, sigla_uf string, measure string, ano int, texto string"
+    # Made-up cells: edition 2023 holds junk that 2024 supersedes for key A.
+    old = spark.createDataFrame([(2023, "A", "SP", "pib", 2020, "1,5"), (2023, "B", "SP", "pib", 2020, "7")], schema)
+    new = spark.createDataFrame([(2024, "A", "SP", "pib", 2020, "3"), (2024, "A", "SP", "pib", 2020, "...")], schema)
+    current = merge_edition(merge_edition(None, new), old)
+    assert sorted(rows_of(current)) == [("A", "SP", "pib", 2020, 3.0, 2024), ("B", "SP", "pib", 2020, 7.0, 2023)]
+    with pytest.raises(Exception, match="unparsable"):
+        rows_of(merge_edition(None, old))
