@@ -85,8 +85,9 @@ def load_silver(
     * Facts are always replaced, keyed against the dimension as stored.
     """
     store.create_namespace()
-    store.write_if_absent(dim_uf(spark, layout), "dim_uf")
-    store.write_if_absent(dim_tempo(spark, layout), "dim_tempo")
+    # Seeds have a size fixed by the layout: one file each.
+    store.write_if_absent(dim_uf(spark, layout).coalesce(1), "dim_uf")
+    store.write_if_absent(dim_tempo(spark, layout).coalesce(1), "dim_tempo")
     states = store.read("dim_uf")
     years = store.read("dim_tempo")
 

@@ -15,6 +15,7 @@ the session catalog, pointing at its current version, for SQL users.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _VERSION_PREFIX = "v"
 _VERSION_DIGITS = 8
@@ -28,6 +29,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self.namespace = namespace
         self.register = register
+        self._schemas: dict[str, StructType] = {}  # schemas of versions written by this store
 
     # -- file system -------------------------------------------------------
     def _hadoop(self, path: str):
@@ -65,13 +67,15 @@ class TableStore:
         if self.register:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}`")
 
-    def _register(self, name: str, path: str) -> None:
+    def _register(self, name: str, path: str, schema: StructType, partition_by: str | None) -> None:
         if not self.register:
             return
         self.create_namespace()
         qualified = f"`{self.namespace}`.`{name}`"
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+        self.spark.catalog.createTable(qualified, path=path, source="parquet", schema=schema)
+        if partition_by:
+            self.spark.sql(f"MSCK REPAIR TABLE {qualified}")
 
     # -- public API -----------------------------------------------------------
     def exists(self, name: str) -> bool:
@@ -81,7 +85,9 @@ class TableStore:
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"table {self.namespace}.{name} has no committed version under {self.root}")
-        return self.spark.read.parquet(path)
+        schema = self._schemas.get(path)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(path)
 
     def replace(self, df: DataFrame, name: str, partition_by: str | None = None) -> str:
         """Write ``df`` as the new current version of ``name``; returns its folder."""
@@ -92,7 +98,13 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)
-        self._register(name, path)
+        if partition_by:
+            fields = [f for f in df.schema.fields if f.name != partition_by] + [df.schema[partition_by]]
+            schema = StructType(fields)
+        else:
+            schema = df.schema
+        self._schemas[path] = schema
+        self._register(name, path, schema, partition_by)
         return path
 
     def write_if_absent(self, df: DataFrame, name: str) -> bool:
