@@ -73,9 +73,13 @@ class TableStore:
         self.create_namespace()
         qualified = f"`{self.namespace}`.`{name}`"
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self.spark.catalog.createTable(qualified, path=path, source="parquet", schema=schema)
         if partition_by:
-            self.spark.sql(f"MSCK REPAIR TABLE {qualified}")
+            # The partition column is discovered from the folder layout; the
+            # catalog tracks partitions, so they are recovered after creation.
+            self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+            self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+        else:
+            self.spark.catalog.createTable(qualified, path=path, source="parquet", schema=schema)
 
     # -- public API -----------------------------------------------------------
     def exists(self, name: str) -> bool:

@@ -102,3 +102,13 @@ def test_junk_in_matched_row_fails(spark):
     store = TableStore(spark, scratch_folder(spark, "wbfail"), register=False)
     with pytest.raises(Exception, match="unparsable"):
         load_silver_from_workbooks(spark, files, store)
+
+
+def test_load_registers_tables_for_sql(spark):
+    files = _files(spark, {"a.xlsx": good_book()})
+    store = TableStore(spark, scratch_folder(spark, "wbsql"), namespace="silver_sql_check")
+    load_silver_from_workbooks(spark, files, store)
+    counts = dict(rows_of(spark.sql("SELECT measure, count(*) FROM silver_sql_check.bronze GROUP BY measure")))
+    assert counts == {"pib": 5, "imp": 2, "valor_add": 1}
+    facts = rows_of(spark.sql("SELECT count(*) FROM silver_sql_check.fact_pib"))
+    assert facts == [(5,)]
