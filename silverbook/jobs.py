@@ -37,7 +37,8 @@ def silver_of_edition(
     spark: SparkSession, data_dir: str, release: int = LATEST_EDITION, layout: Layout = DEFAULT_LAYOUT
 ) -> SilverTables:
     """The six silver tables of one edition, declared lazily (nothing written)."""
-    return build_silver(spark, bronze_by_measure(measure_rows(spark, data_dir, release, layout), layout), layout)
+    rows = measure_rows(spark, data_dir, release, layout)
+    return build_silver(spark, bronze_by_measure(rows, layout), layout, rows=rows)
 
 
 def _store(spark: SparkSession, store_root: str | None, purpose: str) -> TableStore:
@@ -91,9 +92,7 @@ def fact_valor_add(spark: SparkSession, data_dir: str, release: int = LATEST_EDI
 
 def measure_long_union(spark: SparkSession, data_dir: str, release: int = LATEST_EDITION) -> DataFrame:
     """The three fact tables of one edition stacked and tagged by measure."""
-    from silverbook.operators.facts import measure_long_union as stack
-
-    return stack(silver_of_edition(spark, data_dir, release).facts)
+    return silver_of_edition(spark, data_dir, release).long_facts()
 
 
 # -- single steps over whole tables -------------------------------------------------
@@ -295,10 +294,9 @@ def sheet_only_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gdp_identity_check(spark: SparkSession, data_dir: str, release: int = LATEST_EDITION) -> DataFrame:
-    from silverbook.operators.facts import measure_long_union as stack
     from silverbook.plans import quality
 
-    return quality.gdp_identity_check(stack(silver_of_edition(spark, data_dir, release).facts))
+    return quality.gdp_identity_check(silver_of_edition(spark, data_dir, release).long_facts())
 
 
 def coverage_by_state_year(spark: SparkSession, data_dir: str, release: int = LATEST_EDITION) -> DataFrame:

@@ -74,6 +74,27 @@ def build_fact(
     )
 
 
+def build_long_facts(
+    rows: DataFrame, members: DataFrame, years: DataFrame, layout: Layout = DEFAULT_LAYOUT
+) -> DataFrame:
+    """All measures in one pass: ``municipio_id, ano_id, measure, valor``.
+
+    ``rows`` holds the measure sheets together (``sheet_index`` 0, 1, 2...);
+    they are scanned, split and keyed against the members once, and the
+    measure is bound by sheet position. Row for row equal to stacking the
+    fact tables built one sheet at a time.
+    """
+    measure = F.element_at(F.array(*[F.lit(m) for m in layout.measures]), F.col("sheet_index") + 1)
+    sheets = rows.where(F.col("sheet_index") < len(layout.measures)).withColumn("measure", measure)
+    cells = keyed_cells(sheets, members, years, layout, keep=("measure",))
+    return cells.select(
+        F.col("municipio_id").cast("long").alias("municipio_id"),
+        F.col("ano_id").cast("long").alias("ano_id"),
+        "measure",
+        strict_double("valor", layout.suppressed).alias("valor"),
+    )
+
+
 def measure_long_union(facts: dict[str, DataFrame], layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """All fact tables stacked: ``municipio_id, ano_id, measure, valor``."""
     parts = [

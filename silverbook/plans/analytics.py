@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from silverbook.layout import DEFAULT_LAYOUT, Layout
 from silverbook.operators.dimensions import municipality_with_state
-from silverbook.operators.facts import measure_long_union
 from silverbook.operators.ranking import positions_in_group, rank_in_group
 from silverbook.plans.edition_sql import EDITION_2024_PRELUDE as _P
 from silverbook.plans.silver import SilverTables
@@ -53,7 +52,7 @@ def valued_with_state(tables: SilverTables, layout: Layout = DEFAULT_LAYOUT) ->
 
 def state_year_totals(tables: SilverTables, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Per state and year: the three measure totals and the members with a GDP value."""
-    long = measure_long_union(tables.facts, layout)
+    long = tables.long_facts(layout)
     keyed = long.join(member_states(tables).select("municipio_id", "sigla_uf"), "municipio_id", "inner")
     pib, imp, vab = layout.measures
     valued_pib = F.when((F.col("measure") == pib) & F.col("valor").isNotNull(), F.col("municipio_id"))
@@ -72,7 +71,7 @@ def state_year_totals(tables: SilverTables, layout: Layout = DEFAULT_LAYOUT) ->
 def national_year_totals(tables: SilverTables, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Per year: national totals of the three measures and the tax share of GDP."""
     pib, imp, vab = layout.measures
-    long = measure_long_union(tables.facts, layout)
+    long = tables.long_facts(layout)
     totals = long.groupBy("ano_id").agg(
         F.sum(F.when(F.col("measure") == pib, F.col("valor"))).alias("pib"),
         F.sum(F.when(F.col("measure") == imp, F.col("valor"))).alias("imp"),

@@ -23,7 +23,7 @@ from silverbook.operators.dimensions import (
     extend_dim_municipio,
     municipality_with_state,
 )
-from silverbook.operators.facts import build_fact
+from silverbook.operators.facts import build_fact, build_long_facts
 from silverbook.plans.edition_sql import EDITION_2024_PRELUDE
 from silverbook.sources.landed import measure_sheet
 from silverbook.sources.sinks import TableStore
@@ -37,10 +37,19 @@ class SilverTables:
     dim_tempo: DataFrame
     dim_municipio: DataFrame
     facts: dict[str, DataFrame]
+    long: DataFrame | None = None  # all measures from one pass, when built from combined rows
 
     def tagged(self, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
         return tag_tables(self, layout)
 
+    def long_facts(self, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+        """``municipio_id, ano_id, measure, valor`` of all measures."""
+        if self.long is not None:
+            return self.long
+        from silverbook.operators.facts import measure_long_union
+
+        return measure_long_union(self.facts, layout)
+
 
 def bronze_by_measure(rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> dict[str, DataFrame]:
     """Split landed rows into one bronze table per measure, by sheet position."""
@@ -52,11 +61,14 @@ def build_silver(
     bronze: dict[str, DataFrame],
     layout: Layout = DEFAULT_LAYOUT,
     dim_municipio: DataFrame | None = None,
+    rows: DataFrame | None = None,
 ) -> SilverTables:
     """Declare the six silver tables from bronze (nothing is written).
 
     The municipality dimension comes from the first measure (GDP) only,
-    unless an existing one is given; every fact is keyed against it.
+    unless an existing one is given; every fact is keyed against it. When
+    the combined measure-sheet ``rows`` are given, a one-pass long form of
+    all facts is declared as well.
     """
     states = dim_uf(spark, layout)
     years = dim_tempo(spark, layout)
@@ -64,7 +76,8 @@ def build_silver(
     dim_m = dim_municipio if dim_municipio is not None else build_dim_municipio(bronze[first], states, layout.label_col)
     members = municipality_with_state(dim_m, states)
     facts = {m: build_fact(bronze[m], members, years, m, layout) for m in layout.measures}
-    return SilverTables(states, years, dim_m, facts)
+    long = None if rows is None else build_long_facts(rows, members, years, layout)
+    return SilverTables(states, years, dim_m, facts, long)
 
 
 def load_silver(
