@@ -40,9 +40,11 @@ def ordered_surrogate_key(
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     ordered = [F.col(c).asc() for c in order_by]
-    ranged = df.repartitionByRange(n, *ordered).sortWithinPartitions(*ordered)
+    # Without an explicit count, AQE may merge adjacent ranges of small data;
+    # merged partitions stay contiguous, so the global order holds.
+    ranged = df.repartitionByRange(num_partitions, *ordered) if num_partitions else df.repartitionByRange(*ordered)
+    ranged = ranged.sortWithinPartitions(*ordered)
     # Cut lineage: both passes below must see the same sampled ranges and order.
     ranged = ranged.checkpoint(eager=True)
 

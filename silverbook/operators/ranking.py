@@ -46,9 +46,10 @@ def positions_in_group(
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     keys = [F.col(g).asc_nulls_first() for g in group] + [_order(order_col, descending)]
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    # Without an explicit count, AQE may merge adjacent ranges of small data.
+    ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
+    ranged = ranged.sortWithinPartitions(*keys).checkpoint(eager=True)
 
     mid = F.monotonically_increasing_id()
     tagged = ranged.withColumn("_pid", F.shiftrightunsigned(mid, _POSITION_BITS)).withColumn(

@@ -34,7 +34,8 @@ def test_odd_rows(spark, odd_dir, name):
     assert same_rows(rows_of(getattr(jobs, name)(spark, odd_dir)), duck(odd_dir, CASES[name]))
 
 
-def test_rank_with_one_huge_group(spark):
+@pytest.mark.parametrize("parts", [None, 13])
+def test_rank_with_one_huge_group(spark, parts):
     """Ranks and positions stay exact when one group dominates and ties abound."""
     from pyspark.sql import functions as F
 
@@ -45,12 +46,12 @@ def test_rank_with_one_huge_group(spark):
         (F.col("id") % 37).cast("double").alias("x"),
         F.col("id"),
     )
-    rows = rows_of(rank_in_group(df, ["g"], "x", descending=True, rank_col="r", num_partitions=13))
+    rows = rows_of(rank_in_group(df, ["g"], "x", descending=True, rank_col="r", num_partitions=parts))
     by_group: dict = {}
     for g, x, _, _r in rows:
         by_group.setdefault(g, []).append(x)
     for g, x, _, r in rows:
         assert r == 1 + sum(1 for y in by_group[g] if y > x)
-    pos = rows_of(positions_in_group(df, ["g"], "x", pos_col="p", num_partitions=5).select("g", "p"))
+    pos = rows_of(positions_in_group(df, ["g"], "x", pos_col="p", num_partitions=parts and 5).select("g", "p"))
     for g in by_group:
         assert sorted(p for gg, p in pos if gg == g) == list(range(1, len(by_group[g]) + 1))
