@@ -534,3 +534,14 @@ def pib_forecast_evaluation(spark: SparkSession, data_dir: str, release: int = L
     decoded = wb.decode_workbooks(_files(spark, data_dir)).checkpoint(eager=True)
     realised = wb.bronze_by_measure(wb.bronze_rows(decoded))[DEFAULT_LAYOUT.measures[0]]
     return forecast_evaluation(silver_of_edition(spark, data_dir, release), realised)
+
+
+state_share_of_national_gdp = _analysis("state_share_of_national_gdp")
+
+
+def delivery_completeness_by_territory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Announced territory of each landed workbook against the states that actually landed."""
+    from silverbook.plans import deliveries
+
+    sheet_rows, manifest = _tables(spark, data_dir)
+    return deliveries.delivery_completeness_by_territory(manifest, sheet_rows, dim_uf(spark))

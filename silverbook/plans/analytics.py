@@ -207,6 +207,26 @@ def gini_by_state_year(tables: SilverTables, layout: Layout = DEFAULT_LAYOUT) ->
     )
 
 
+def state_share_of_national_gdp(tables: SilverTables, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Each state's share of national GDP per year.
+
+    State and national totals are partial aggregates (states x years rows);
+    the national totals are joined back by broadcast.
+    """
+    pib = layout.measures[0]
+    long = tables.long_facts(layout).where(F.col("measure") == pib)
+    keyed = long.join(member_states(tables).select("municipio_id", "sigla_uf"), "municipio_id", "inner")
+    states = keyed.groupBy("sigla_uf", "ano_id").agg(F.sum("valor").alias("state_pib"))
+    national = states.groupBy("ano_id").agg(F.sum("state_pib").alias("national_pib"))
+    out = states.join(F.broadcast(national), "ano_id", "inner").where(
+        F.col("state_pib").isNotNull() & (F.col("national_pib") != 0)
+    )
+    return out.select(
+        "sigla_uf", _year(layout).alias("ano"), "state_pib", "national_pib",
+        (F.col("state_pib") / F.col("national_pib")).alias("share"),
+    )
+
+
 # -- plain-SQL statements (DuckDB dialect), for checking ----------------------------
 
 _X = """
@@ -307,3 +327,15 @@ SELECT g.sigla_uf, CAST(g.ano AS INTEGER) AS ano, g.n AS members, p.d / (2 * g.n
 FROM g JOIN pairs p ON p.sigla_uf = g.sigla_uf AND p.ano = g.ano
 WHERE g.n >= 2 AND g.mu > 0
 """
+
+STATE_SHARE_OF_NATIONAL_GDP_SQL = _P + """
+, s AS (
+    SELECT u.sigla_uf, f.ano, sum(f.valor) AS state_pib
+    FROM facts f JOIN dim d ON d.municipio_id = f.municipio_id JOIN uf u ON u.uf_id = d.uf_id
+    WHERE f.sheet_index = 0 GROUP BY u.sigla_uf, f.ano
+),
+n AS (SELECT ano, sum(state_pib) AS national_pib FROM s GROUP BY ano)
+SELECT s.sigla_uf, CAST(s.ano AS INTEGER) AS ano, s.state_pib, n.national_pib, s.state_pib / n.national_pib AS share
+FROM s JOIN n USING (ano)
+WHERE s.state_pib IS NOT NULL AND n.national_pib <> 0
+"""

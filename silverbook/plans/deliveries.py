@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from silverbook.layout import DEFAULT_LAYOUT
+
 from silverbook.sources.landed import (
     KIND_LANDED_ROWS,
     KIND_RAW_FILE,
@@ -79,6 +81,43 @@ def delivery_latency_by_release(manifest: DataFrame) -> DataFrame:
     )
 
 
+def delivery_completeness_by_territory(manifest: DataFrame, sheet_rows: DataFrame, states: DataFrame) -> DataFrame:
+    """Per landed workbook and state: was the state announced, and did its municipalities land?
+
+    The chosen delivery of each workbook is compared with its announced
+    territory (a comma-separated list of codes) and with the state codes of
+    the municipality labels of its rows (sheets of all positions, known
+    codes only). One row per workbook and state that is announced or landed.
+    """
+    from silverbook.functions.columns import is_municipality_label, label_state_code
+
+    chosen = latest_deliveries(distinct_deliveries(manifest), KIND_LANDED_ROWS)
+    territory = distinct_deliveries(manifest).select("delivery_id", "territory")
+    announced = (
+        chosen.join(territory, "delivery_id", "inner")
+        .select("source_file", "release", F.explode(F.split("territory", ",")).alias("sigla_uf"))
+        .select("source_file", "release", F.trim("sigla_uf").alias("sigla_uf"))
+        .distinct()
+        .withColumn("announced", F.lit(True))
+    )
+    codes = F.broadcast(states.select("sigla_uf"))
+    landed = (
+        sheet_rows.where(is_municipality_label("localidade"))
+        .select("delivery_id", label_state_code("localidade").alias("sigla_uf"))
+        .join(codes, "sigla_uf", "inner")
+        .distinct()
+        .join(chosen.select("delivery_id", "source_file", "release"), "delivery_id", "inner")
+        .select("source_file", "release", "sigla_uf")
+        .withColumn("landed", F.lit(True))
+    )
+    both = announced.join(landed, ["source_file", "release", "sigla_uf"], "full_outer")
+    return both.select(
+        "source_file", "release", "sigla_uf",
+        F.coalesce("announced", F.lit(False)).alias("announced"),
+        F.coalesce("landed", F.lit(False)).alias("landed"),
+    )
+
+
 # -- plain-SQL statements (DuckDB dialect), for checking ----------------------------
 
 LATEST_DELIVERY_PER_FILE_SQL = """
@@ -118,3 +157,24 @@ SELECT release, kind, count(DISTINCT delivery_id) AS deliveries,
        count(*) FILTER (WHERE latency > 720) AS late
 FROM d GROUP BY release, kind
 """
+
+DELIVERY_COMPLETENESS_BY_TERRITORY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM release_manifest WHERE kind = 'planilha_extraida'),
+chosen AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY landed_at DESC, delivery_id DESC) AS rn FROM d
+    ) r WHERE rn = 1
+),
+uf(sigla_uf) AS (VALUES """ + ", ".join(f"('{c}')" for c, _ in DEFAULT_LAYOUT.states) + """),
+a AS (
+    SELECT DISTINCT source_file, release, trim(unnest(string_split(territory, ','))) AS sigla_uf FROM chosen
+),
+l AS (
+    SELECT DISTINCT c.source_file, c.release, substring(right(s.localidade, 3), 1, 2) AS sigla_uf
+    FROM sheet_rows s JOIN chosen c USING (delivery_id)
+    WHERE s.localidade LIKE '%)' AND substring(right(s.localidade, 3), 1, 2) IN (SELECT sigla_uf FROM uf)
+)
+SELECT coalesce(a.source_file, l.source_file) AS source_file, coalesce(a.release, l.release) AS release,
+       coalesce(a.sigla_uf, l.sigla_uf) AS sigla_uf, a.sigla_uf IS NOT NULL AS announced, l.sigla_uf IS NOT NULL AS landed
+FROM a FULL OUTER JOIN l ON a.source_file = l.source_file AND a.release = l.release AND a.sigla_uf = l.sigla_uf
+"""

@@ -19,6 +19,7 @@ CASES = {
     "tax_share_of_pib": A.TAX_SHARE_OF_PIB_SQL,
     "concentration_hhi_by_state_year": A.CONCENTRATION_HHI_BY_STATE_YEAR_SQL,
     "gini_by_state_year": A.GINI_BY_STATE_YEAR_SQL,
+    "state_share_of_national_gdp": A.STATE_SHARE_OF_NATIONAL_GDP_SQL,
 }
 
 
