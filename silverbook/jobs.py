@@ -99,55 +99,67 @@ def measure_long_union(spark: SparkSession, data_dir: str, release: int = LATEST
 
 
 def label_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct label with the municipality name cut out of it by position."""
     return steps.label_names(spread_small(read_table(spark, data_dir, "sheet_rows")))
 
 
 def label_state_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct label with the state code cut out of it by position."""
     return steps.label_state_codes(spread_small(read_table(spark, data_dir, "sheet_rows")))
 
 
 def year_from_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every year column of the landed rows with its parsed year."""
     return steps.year_columns(spread_small(read_table(spark, data_dir, "sheet_rows")))
 
 
 def sentinel_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct cell text and its value after the suppression marker becomes NULL."""
     return steps.sentinel_map(spread_small(read_table(spark, data_dir, "sheet_rows")))
 
 
 def strict_double(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct cell text classified as number, suppressed or junk."""
     return steps.text_kinds(spread_small(read_table(spark, data_dir, "sheet_rows")))
 
 
 def municipality_rows(spark: SparkSession, data_dir: str, release: int = LATEST_EDITION) -> DataFrame:
+    """Measure-sheet rows of one edition whose label looks like a municipality."""
     return steps.matched_rows(measure_rows(spark, data_dir, release))
 
 
 def unpivot_years(spark: SparkSession, data_dir: str, release: int = LATEST_EDITION) -> DataFrame:
+    """GDP-sheet municipality rows of one edition as one row per non-blank year cell."""
     sheet_rows, manifest = _tables(spark, data_dir)
     return steps.long_cells(edition_rows(sheet_rows, manifest, release, [0]))
 
 
 def lookup_year_key(spark: SparkSession, data_dir: str, release: int = LATEST_EDITION) -> DataFrame:
+    """Long GDP cells of one edition with their year and year key."""
     sheet_rows, manifest = _tables(spark, data_dir)
     return steps.long_cells_with_year(edition_rows(sheet_rows, manifest, release, [0]))
 
 
 def lookup_state_key(spark: SparkSession, data_dir: str, release: int = LATEST_EDITION) -> DataFrame:
+    """GDP-sheet municipality rows of one edition resolved to state keys."""
     sheet_rows, manifest = _tables(spark, data_dir)
     return steps.state_keyed_rows(edition_rows(sheet_rows, manifest, release, [0]))
 
 
 def distinct_members(spark: SparkSession, data_dir: str, release: int = LATEST_EDITION) -> DataFrame:
+    """Distinct (name, state key) members of one edition, before numbering."""
     sheet_rows, manifest = _tables(spark, data_dir)
     return steps.members(edition_rows(sheet_rows, manifest, release, [0]))
 
 
 def municipality_with_state_job(spark: SparkSession, data_dir: str, release: int = LATEST_EDITION) -> DataFrame:
+    """The municipality dimension of one edition with each member's state code."""
     tables = silver_of_edition(spark, data_dir, release)
     return municipality_with_state(tables.dim_municipio, dim_uf(spark))
 
 
 def lookup_municipality_key(spark: SparkSession, data_dir: str, release: int = LATEST_EDITION) -> DataFrame:
+    """Net-taxes sheet rows of one edition resolved to the GDP sheet's municipality keys."""
     sheet_rows, manifest = _tables(spark, data_dir)
     tables = silver_of_edition(spark, data_dir, release)
     members = municipality_with_state(tables.dim_municipio, dim_uf(spark))
@@ -156,15 +168,10 @@ def lookup_municipality_key(spark: SparkSession, data_dir: str, release: int = L
 
 
 def ordered_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct label numbered 1..n in byte order, gap-free."""
     return steps.label_ranks(spread_small(read_table(spark, data_dir, "sheet_rows")))
 
 
-def dim_municipio_lazy(spark: SparkSession, data_dir: str, release: int = LATEST_EDITION) -> DataFrame:
-    return silver_of_edition(spark, data_dir, release).dim_municipio.select(
-        "municipio_id", "nome_municipio", F.col("uf_id").cast("long")
-    )
-
-
 # -- raw workbooks -------------------------------------------------------------------
 
 
@@ -232,29 +239,31 @@ def silver_load_from_workbooks(spark: SparkSession, data_dir: str, store_root: s
 # -- analyses of one edition -----------------------------------------------------------
 
 
-def _analysis(name: str):
-    from silverbook.plans import analytics
+def _on_edition(module: str, name: str, attr: str | None = None):
+    """A job that builds one edition's silver tables and applies ``plans.<module>.<attr>`` to them."""
+    import importlib
 
-    fn = getattr(analytics, name)
+    fn = getattr(importlib.import_module(f"silverbook.plans.{module}"), attr or name)
 
     def job(spark: SparkSession, data_dir: str, release: int = LATEST_EDITION) -> DataFrame:
         return fn(silver_of_edition(spark, data_dir, release))
 
     job.__name__ = name
+    job.__qualname__ = name
     job.__doc__ = fn.__doc__
     return job
 
 
-state_year_totals = _analysis("state_year_totals")
-national_year_totals = _analysis("national_year_totals")
-municipality_state_share = _analysis("municipality_state_share")
-municipality_rank_in_state = _analysis("municipality_rank_in_state")
-top_municipalities_by_state = _analysis("top_municipalities_by_state")
-pib_yoy_growth = _analysis("pib_yoy_growth")
-pib_cagr = _analysis("pib_cagr")
-tax_share_of_pib = _analysis("tax_share_of_pib")
-concentration_hhi_by_state_year = _analysis("concentration_hhi_by_state_year")
-gini_by_state_year = _analysis("gini_by_state_year")
+state_year_totals = _on_edition("analytics", "state_year_totals")
+national_year_totals = _on_edition("analytics", "national_year_totals")
+municipality_state_share = _on_edition("analytics", "municipality_state_share")
+municipality_rank_in_state = _on_edition("analytics", "municipality_rank_in_state")
+top_municipalities_by_state = _on_edition("analytics", "top_municipalities_by_state")
+pib_yoy_growth = _on_edition("analytics", "pib_yoy_growth")
+pib_cagr = _on_edition("analytics", "pib_cagr")
+tax_share_of_pib = _on_edition("analytics", "tax_share_of_pib")
+concentration_hhi_by_state_year = _on_edition("analytics", "concentration_hhi_by_state_year")
+gini_by_state_year = _on_edition("analytics", "gini_by_state_year")
 
 
 # -- quality reports -------------------------------------------------------------------
@@ -274,18 +283,21 @@ def dropped_row_report(
 
 
 def junk_cell_report(spark: SparkSession, data_dir: str, release: int = LATEST_EDITION) -> DataFrame:
+    """Cell texts that are neither numbers nor the marker, and whether they would fail the load."""
     from silverbook.plans import quality
 
     return quality.junk_cell_report(measure_rows(spark, data_dir, release))
 
 
 def repeated_label_report(spark: SparkSession, data_dir: str, release: int = LATEST_EDITION) -> DataFrame:
+    """Municipality labels repeated within a sheet, and whether the copies agree."""
     from silverbook.plans import quality
 
     return quality.repeated_label_report(measure_rows(spark, data_dir, release))
 
 
 def sheet_only_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per edition, municipalities found in the tax or value-added sheets but not the GDP sheet."""
     from silverbook.plans import quality
     from silverbook.sources.landed import counted_rows
 
@@ -294,30 +306,35 @@ def sheet_only_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gdp_identity_check(spark: SparkSession, data_dir: str, release: int = LATEST_EDITION) -> DataFrame:
+    """Municipality-years where GDP differs from net taxes plus value added."""
     from silverbook.plans import quality
 
     return quality.gdp_identity_check(silver_of_edition(spark, data_dir, release).long_facts())
 
 
 def coverage_by_state_year(spark: SparkSession, data_dir: str, release: int = LATEST_EDITION) -> DataFrame:
+    """Numeric, suppressed and blank cells per state, year and measure."""
     from silverbook.plans import quality
 
     return quality.coverage_by_state_year(measure_rows(spark, data_dir, release))
 
 
 def label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels differing only in case, spacing or accent encoding, grouped."""
     from silverbook.plans import quality
 
     return quality.label_spelling_variants(spread_small(read_table(spark, data_dir, "sheet_rows")))
 
 
 def subtotal_reconciliation(spark: SparkSession, data_dir: str, release: int = LATEST_EDITION) -> DataFrame:
+    """State subtotal cells against the sums of their municipality cells."""
     from silverbook.plans import quality
 
     return quality.subtotal_reconciliation(measure_rows(spark, data_dir, release))
 
 
 def workbook_sheet_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A profile of every landed sheet of the chosen deliveries."""
     from silverbook.plans import quality
     from silverbook.sources.landed import counted_rows
 
@@ -329,6 +346,7 @@ def workbook_sheet_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_delivery_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivery that counts for each landed workbook, with redeliveries and row counts."""
     from silverbook.plans import deliveries
 
     sheet_rows, manifest = _tables(spark, data_dir)
@@ -336,6 +354,7 @@ def latest_delivery_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Announced raw workbooks against received files: missing, unannounced and late."""
     from silverbook.plans import deliveries
 
     files = _files(spark, data_dir).select("path", "modification_time")
@@ -343,6 +362,7 @@ def manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_latency_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours from publication to landing per edition and delivery kind."""
     from silverbook.plans import deliveries
 
     return deliveries.delivery_latency_by_release(read_table(spark, data_dir, "release_manifest"))
@@ -363,12 +383,14 @@ def _releases(rows: DataFrame) -> list[int]:
 
 
 def edition_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published value that changed from one edition to the next."""
     from silverbook.plans import revisions
 
     return revisions.edition_revision_diff(_all_measure_rows(spark, data_dir))
 
 
 def revision_summary_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each edition revised each year relative to the previous edition."""
     from silverbook.plans import revisions
 
     return revisions.revision_summary_by_year(_all_measure_rows(spark, data_dir))
@@ -498,17 +520,6 @@ def workbook_stream_ingest(spark: SparkSession, data_dir: str, work_root: str |
 # -- estimates, samples and models -------------------------------------------------------
 
 
-def _on_edition(module: str, name: str, attr: str | None = None):
-    def job(spark: SparkSession, data_dir: str, release: int = LATEST_EDITION) -> DataFrame:
-        import importlib
-
-        fn = getattr(importlib.import_module(f"silverbook.plans.{module}"), attr or name)
-        return fn(silver_of_edition(spark, data_dir, release))
-
-    job.__name__ = name
-    return job
-
-
 pib_percentiles_approx = _on_edition("estimates", "pib_percentiles_approx")
 heavy_municipalities_approx = _on_edition("estimates", "heavy_municipalities_approx", "heavy_municipalities")
 stratified_municipality_sample = _on_edition("estimates", "stratified_municipality_sample", "stratified_sample")
@@ -536,7 +547,7 @@ def pib_forecast_evaluation(spark: SparkSession, data_dir: str, release: int = L
     return forecast_evaluation(silver_of_edition(spark, data_dir, release), realised)
 
 
-state_share_of_national_gdp = _analysis("state_share_of_national_gdp")
+state_share_of_national_gdp = _on_edition("analytics", "state_share_of_national_gdp")
 
 
 def delivery_completeness_by_territory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,8 +137,6 @@ class Layout:
 
 DEFAULT_LAYOUT = Layout()
 
-SILVER_TABLES = ("dim_uf", "dim_tempo", "dim_municipio", "fact_pib", "fact_imp", "fact_valor_add")
-
 # Schema of the tagged union that returns all six silver tables as one DataFrame.
 TAGGED_SCHEMA = T.StructType(
     [

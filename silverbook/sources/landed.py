@@ -16,35 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from silverbook.layout import DEFAULT_LAYOUT, Layout
 
 KIND_LANDED_ROWS = "planilha_extraida"
 KIND_RAW_FILE = "arquivo_xlsx"
 
-MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("delivery_id", T.LongType(), True),
-        T.StructField("source_file", T.StringType(), True),
-        T.StructField("release", T.IntegerType(), True),
-        T.StructField("kind", T.StringType(), True),
-        T.StructField("territory", T.StringType(), True),
-        T.StructField("published_at", T.TimestampType(), True),
-        T.StructField("landed_at", T.TimestampType(), True),
-    ]
-)
-
-
-def sheet_rows_schema(layout: Layout = DEFAULT_LAYOUT) -> T.StructType:
-    keys = [
-        T.StructField("source_file", T.StringType(), True),
-        T.StructField("sheet_index", T.IntegerType(), True),
-        T.StructField("sheet_name", T.StringType(), True),
-        T.StructField("row_no", T.IntegerType(), True),
-    ]
-    schema = layout.bronze_schema(keys=keys)
-    return schema.add(T.StructField("delivery_id", T.LongType(), True))
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
