@@ -68,10 +68,21 @@ class TableStore:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}`")
 
     def _register(self, name: str, path: str, schema: StructType, partition_by: str | None) -> None:
+        """Point ``namespace.name`` in the session catalog at ``path``.
+
+        An existing unpartitioned table is switched to the new folder in
+        place (``SET LOCATION``), so SQL readers see the old version or the
+        new one and never a missing table.
+        """
         if not self.register:
             return
         self.create_namespace()
         qualified = f"`{self.namespace}`.`{name}`"
+        exists = self.spark.catalog.tableExists(f"{self.namespace}.{name}")
+        if exists and not partition_by:
+            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+            self.spark.sql(f"REFRESH TABLE {qualified}")
+            return
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         if partition_by:
             # The partition column is discovered from the folder layout; the

@@ -44,3 +44,16 @@ def test_keys_do_not_depend_on_partitioning(spark, mid_dir):
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
     by_bytes = sorted((r[0] for r in a), key=lambda s: s.encode("utf-8"))
     assert [dict(map(tuple, a))[s] for s in by_bytes] == list(range(1, len(by_bytes) + 1))
+
+
+def test_replace_switches_the_catalog_table(spark):
+    from silverbook.session import scratch_folder
+    from silverbook.sources.sinks import TableStore
+
+    store = TableStore(spark, scratch_folder(spark, "switch"), namespace="silver_switch_check")
+    store.replace(spark.range(3), "t")
+    assert spark.sql("SELECT count(*) FROM silver_switch_check.t").first()[0] == 3
+    store.replace(spark.range(5), "t")
+    assert spark.sql("SELECT count(*) FROM silver_switch_check.t").first()[0] == 5
+    assert store.read("t").count() == 5
+    assert store.write_if_absent(spark.range(9), "t") is False
