@@ -78,3 +78,34 @@ def rank_in_group(
     pos = positions_in_group(df, group, order_col, descending, "_pos", num_partitions)
     first = pos.groupBy(*group, order_col).agg(F.min("_pos").alias(rank_col))
     return pos.join(first, [*group, order_col], "inner").drop("_pos")
+
+
+def max_over_earlier(df: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col`` = the greatest ``value_col`` among rows with a strictly smaller ``order_col``.
+
+    A running maximum over a global order, without a single-task window:
+    rows are range-partitioned on ``order_col`` (equal keys share a
+    partition, so ties never see each other), each partition contributes
+    its maximum to a prefix over earlier partitions (one number per
+    partition reaches the driver), and a running maximum inside each
+    partition covers the rest.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    ranged = df.repartitionByRange(F.col(order_col).asc_nulls_first()).sortWithinPartitions(order_col)
+    tagged = ranged.checkpoint(eager=True).withColumn("_pid", F.spark_partition_id())
+    maxima = {r[0]: r[1] for r in tagged.groupBy("_pid").agg(F.max(value_col)).collect()}  # one per partition
+    prefix: list = []
+    running = None
+    for pid in range(max(maxima, default=-1) + 1):
+        prefix.append(running)
+        v = maxima.get(pid)
+        running = v if running is None else (running if v is None else max(running, v))
+    value_type = df.schema[value_col].dataType
+    earlier_parts = (
+        F.element_at(F.array(*[F.lit(p).cast(value_type) for p in prefix]), F.col("_pid") + 1)
+        if prefix
+        else F.lit(None).cast(value_type)
+    )
+    within = Window.partitionBy("_pid").orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
+    return tagged.withColumn(out_col, F.greatest(F.max(value_col).over(within), earlier_parts)).drop("_pid")

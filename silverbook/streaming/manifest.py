@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from silverbook.operators.ranking import max_over_earlier
 from silverbook.sources.landed import epoch_micros
 from silverbook.streaming.common import read_batches, write_batch
 
@@ -54,8 +55,8 @@ def classify_lateness(batch: DataFrame, previous_max_us: int | None) -> DataFram
         epoch_micros(batch, "published_at").alias("pub_us"),
         epoch_micros(batch, "landed_at").alias("land_us"),
     )
-    earlier = Window.orderBy("land_us").rangeBetween(Window.unboundedPreceding, -1)  # one micro-batch
-    seen = F.max("pub_us").over(earlier)
+    d = max_over_earlier(d, "land_us", "pub_us", "seen")
+    seen = F.col("seen")
     if previous_max_us is not None:
         seen = F.greatest(seen, F.lit(previous_max_us))
     watermark = seen - F.lit(LATE_AFTER_MICROS)

@@ -56,3 +56,19 @@ def test_rank_with_one_huge_group(spark, parts):
     pos = rows_of(positions_in_group(df, ["g"], "x", pos_col="p", num_partitions=parts and 5).select("g", "p"))
     for g in by_group:
         assert sorted(p for gg, p in pos if gg == g) == list(range(1, len(by_group[g]) + 1))
+
+
+def test_max_over_earlier_matches_brute_force(spark):
+    from pyspark.sql import functions as F
+
+    from silverbook.operators.ranking import max_over_earlier
+
+    df = spark.range(3000).select(
+        (F.col("id") % 173).alias("k"),
+        F.when(F.col("id") % 11 == 0, F.lit(None)).otherwise((F.col("id") * 7919) % 1000).cast("long").alias("v"),
+    ).repartition(9)
+    got = rows_of(max_over_earlier(df, "k", "v", "m").select("k", "v", "m"))
+    rows = [(k, v) for k, v, _ in got]
+    for k, _, m in got:
+        earlier = [v for kk, v in rows if kk < k and v is not None]
+        assert m == (max(earlier) if earlier else None)
