@@ -64,8 +64,10 @@ class TableStore:
 
     # -- catalog -------------------------------------------------------------
     def create_namespace(self) -> None:
+        """Create the catalog namespace if absent, located under this store's root."""
         if self.register:
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}`")
+            location = f"{self.root}/{self.namespace}"
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}` LOCATION '{location}'")
 
     def _register(self, name: str, path: str, schema: StructType, partition_by: str | None) -> None:
         """Point ``namespace.name`` in the session catalog at ``path``.
