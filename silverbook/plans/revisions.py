@@ -100,7 +100,7 @@ def merge_edition(current: DataFrame | None, cells: DataFrame, layout: Layout =
     unless a later edition already holds the key; other keys stay. Held
     rows and new cells meet in one aggregation by key (one shuffle). Junk
     texts are counted rather than parsed, and fail the job only for keys
-    the new edition wins, so superseded cells are never judged.
+    the new edition wins, so superseded cells are never parsed.
     """
     kind = cell_kind("texto", layout.suppressed)
     new = cells.select(

@@ -64,7 +64,7 @@ def test_history_reopens_after_gap(spark):
     assert sorted(rows_of(h)) == [("A", "SP", 2021, 2023, True), ("B", "SP", 2021, 2021, False), ("B", "SP", 2023, 2023, True)]
 
 
-def test_merge_judges_only_winning_cells(spark):
+def test_merge_parses_only_winning_cells(spark):
     from silverbook.plans.revisions import merge_edition
 
     schema = "release int, name string, sigla_uf string, measure string, ano int, texto string"
