@@ -69,3 +69,15 @@ def test_every_fact_key_resolves_and_counts_match(spark, mid_dir):
         assert fact.count() == expected[i]
         assert {r[0] for r in rows_of(fact.select("municipio_id").distinct())} <= dim_ids
     assert rows_of(tables.dim_municipio.agg(F.min("municipio_id"), F.max("municipio_id"), F.count("*"))) == [(1, len(dim_ids), len(dim_ids))]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.text(min_size=0, max_size=8), min_size=1, max_size=60, unique=True))
+def test_ordered_key_ranks_by_utf8_bytes(spark, labels):
+    from silverbook.operators.keys import ordered_surrogate_key
+
+    # Made-up labels: arbitrary text, including accents, decomposed forms and symbols.
+    df = spark.createDataFrame([(x,) for x in labels], "localidade string").repartition(3)
+    got = dict(rows_of(ordered_surrogate_key(df, ["localidade"], "id").select("localidade", "id")))
+    expected = {s: i + 1 for i, s in enumerate(sorted(labels, key=lambda s: s.encode("utf-8")))}
+    assert got == expected
