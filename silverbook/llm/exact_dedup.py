@@ -21,6 +21,7 @@ from silverbook.sources.landed import read_table
 
 PREFIX_CHARS = 128
 SIEVE_WORDS = 1 << 18  # rows of the broadcast bit table, 64 bits each
+SALTS = 32
 _SLOT = f"pmod(xxhash64(key.chars, key.prefix), {SIEVE_WORDS * 64})"
 _WORD, _BIT = f"{_SLOT} div 64", f"int({_SLOT} % 64)"
 
@@ -66,7 +67,9 @@ def copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", dig
     groups = (
         hashed.where("marked").groupBy("text_sha256").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1")
     )
-    return hashed.join(groups, "text_sha256", "left").select(
+    salt = F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")  # spreads the rows of a large group
+    salted = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return hashed.withColumn("salt", salt).join(salted, ["text_sha256", "salt"], "left").select(
         "doc_id",
         F.coalesce("first_id", "doc_id").alias("keep_id"),
         F.coalesce("copies", F.lit(1)).cast("long").alias("group_size"),
