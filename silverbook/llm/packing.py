@@ -9,8 +9,10 @@ folder of its own.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +26,9 @@ from silverbook.sources.landed import read_table
 
 MAX_TOKENS = 2048
 END_ID = 1
-KNOWN_WORDS = 400_000  # words whose ids a worker remembers
+KNOWN_WORDS = 1_000_000  # words whose ids a worker remembers
+#: How byte-level BPE splits a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 _UNEVEN_SPACE = re.compile(r" \s|\s ")
@@ -32,35 +36,44 @@ _EVEN_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _encoders: dict[str, WordEncoder] = {}
 
 
+def _byte_letters() -> dict[str, int]:
+    """The letters that stand for bytes in a byte-level vocabulary: printable ones for themselves, then from 256 on."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
+
+
 class WordEncoder:
     """Byte-level BPE of whole texts, word by word.
 
     The tokenizer never merges across a single space between two other
     characters, and the space belongs to the word behind it. Words repeat, so
-    their ids are remembered, as little-endian 32-bit integers.
+    their ids are remembered, as little-endian 32-bit integers. Strings of
+    special tokens are ordinary text.
     """
 
     def __init__(self, content: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        self._tokenizer = Tokenizer.from_str(content)
-        self._tokenizer.encode_special_tokens = True
+        parsed, letters = json.loads(content), _byte_letters()
+        special = {t["content"] for t in parsed.get("added_tokens", [])}
+        ranks = {bytes(letters[c] for c in piece): i for piece, i in parsed["model"]["vocab"].items() if piece not in special}
+        self._ids = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self._known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``; those of an empty text are none."""
-        first, *words = (_EVEN_SPACE.split(text) if _UNEVEN_SPACE.search(text) else text.split(" "))
-        known = self._known
-        missing = [w for w in set(words) if w not in known]
-        if missing:
-            if len(known) + len(missing) > KNOWN_WORDS:
-                known.clear()
-                missing = list(set(words))
-            for word, found in zip(missing, self._tokenizer.encode_batch_fast([" " + w for w in missing], add_special_tokens=False)):
-                known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        head = np.array(self._tokenizer.encode(first, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        return head + b"".join([known[w] for w in words])
+        first, *words = _EVEN_SPACE.split(text) if _UNEVEN_SPACE.search(text) else text.split(" ")
+        known, ids = self._known, self._ids
+        found = [array("I", ids(first)).tobytes()]
+        for word in words:
+            piece = known.get(word)
+            if piece is None:
+                if len(known) >= KNOWN_WORDS:
+                    known.clear()
+                piece = known[word] = array("I", ids(" " + word)).tobytes()
+            found.append(piece)
+        return b"".join(found)
 
 
 def encoder(content: str) -> WordEncoder:

@@ -13,13 +13,15 @@ as its longest text has bytes, so only short pieces that can repeat are sorted:
 3. Anchors found almost everywhere, as in a licence line, would bring too many
    pieces together. Their windows are compared by hash instead, each once per block.
 
-Documents travel in compressed blocks of about a megabyte.
+Documents travel in compressed blocks of about half a megabyte. A text equal to that
+of a smaller id goes as a whole, without a look at its windows.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,29 +35,44 @@ from silverbook.sources.landed import read_table
 
 WINDOW, SEED = 50, 20
 REACH = WINDOW - SEED  # bytes between the first and last place of a seed in a window
+BLOCK_BYTES = 1 << 19
 COMMON = 200  # blocks with an anchor from which on its windows are compared by hash
 _NO_ID = np.iinfo(np.int64).max
 _LOW = np.uint64(0xFFFFFFFF)
 
 
+def _compressed(raw: bytes) -> bytes:
+    return pa.Codec("zstd", compression_level=7).compress(raw, asbytes=True)
+
+
 def _blocks(docs: DataFrame) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=BLOCK_BYTES):
             body = TextSlice(batch.column("text"))
             raw = body.bytes.tobytes()
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
                     pa.array([body.offsets], pa.list_(pa.int64())),
-                    pa.array([pa.compress(raw, "zstd", asbytes=True)], pa.binary()),
+                    pa.array([[hashlib.blake2b(raw[a:b], digest_size=16).digest() for a, b in pairwise(body.offsets)]], pa.list_(pa.binary())),
+                    pa.array([_compressed(raw)], pa.binary()),
                 ],
-                names=["ids", "offsets", "body"],
+                names=["ids", "offsets", "digests", "body"],
             )
 
-    rows = docs.mapInArrow(pack, "ids array<long>, offsets array<long>, body binary")
+    rows = docs.mapInArrow(pack, "ids array<long>, offsets array<long>, digests array<binary>, body binary")
     return written(rows.withColumn("block", F.monotonically_increasing_id()), "blocks")
 
 
+def _whole_copies(blocks: DataFrame) -> DataFrame:
+    """``block, copies``: places in the block of texts that equal one with a smaller id."""
+    texts = blocks.select("block", F.posexplode(F.arrays_zip("ids", "digests")).alias("place", "text")).select(
+        "block", "place", F.coalesce("text.ids", F.lit(_NO_ID)).alias("id"), F.col("text.digests").alias("digest")
+    )
+    first = texts.groupBy("digest").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
+    return texts.join(first, "digest").where("id > least").groupBy("block").agg(F.collect_list("place").alias("copies"))
+
+
 class Block:
     """The texts of a block, their windows and anchors."""
 
@@ -65,6 +82,8 @@ class Block:
         self.text = TextSlice(pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), raw))
         self.offsets, self.bytes, self.shown = offsets, self.text.bytes, row["ids"]
         self.ids = np.array([_NO_ID if i is None else i for i in row["ids"]], dtype=np.int64)
+        self.copied = np.zeros(len(self.ids), dtype=bool)
+        self.copied[row.get("copies") or []] = True
         starts = np.arange(max(0, len(self.bytes) - WINDOW + 1))
         self.owner = np.repeat(np.arange(len(self.ids)), np.diff(offsets))[: len(starts)]
         self.starts = starts[starts + WINDOW <= offsets[1:][self.owner]] if len(starts) else starts
@@ -151,22 +170,16 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     def answer(group: pa.Table) -> pa.Table:
         asked = [np.frombuffer(a, dtype=np.uint32) for a in group.column("anchors").to_pylist()]
-        anchor, count = np.unique(np.concatenate(asked), return_counts=True)
-        shared, common = anchor[count > 1], anchor[count >= COMMON]
-        part = np.uint64(group.column("part")[0].as_py())
-        wide = lambda a: (a.astype(np.uint64) | part << np.uint64(32)).tobytes()
-        own = [np.unique(a) for a in asked]
-        return pa.table(
-            {
-                "block": group.column("block"),
-                "shared": pa.array([wide(a[np.isin(a, shared)]) for a in own], pa.binary()),
-                "common": pa.array([wide(a[np.isin(a, common)]) for a in own], pa.binary()),
-            }
-        )
+        _, turn, count = np.unique(np.concatenate(asked), return_inverse=True, return_counts=True)
+        count = np.split(count[turn], np.cumsum([len(a) for a in asked])[:-1])
+        part = np.uint64(group.column("part")[0].as_py()) << np.uint64(32)
+        chosen = lambda least: pa.array([(np.unique(a[c >= least]) | part).tobytes() for a, c in zip(asked, count)], pa.binary())
+        return pa.table({"block": group.column("block"), "shared": chosen(2), "common": chosen(COMMON)})
 
     asked = blocks.mapInArrow(ask, "part int, block long, anchors binary")
     answers = asked.groupBy("part").applyInArrow(answer, "block long, shared binary, common binary")
     known = answers.groupBy("block").agg(F.collect_list("shared").alias("shared"), F.collect_list("common").alias("common"))
+    copies = _whole_copies(blocks)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = ("at", "first", "size", "id", "bytes", "windows", "window_ids")
@@ -176,8 +189,9 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
             first, last, place, anchor = block.anchored()
             part = part_of(anchor)
             name = anchor & _LOW | part.astype(np.uint64) << np.uint64(32)
-            common = np.isin(name, np.frombuffer(b"".join(row["common"]), dtype=np.uint64))
-            shared = np.isin(name, np.frombuffer(b"".join(row["shared"]), dtype=np.uint64)) & ~common
+            fresh = ~block.copied[block.owner[first]]
+            common = fresh & np.isin(name, np.frombuffer(b"".join(row["common"]), dtype=np.uint64))
+            shared = fresh & np.isin(name, np.frombuffer(b"".join(row["shared"]), dtype=np.uint64)) & ~common
             out = {}
             pieces = np.flatnonzero(shared)
             for k, at in _by_part(part[pieces], parts):
@@ -189,7 +203,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                     "first": (first[at] - place[at] + REACH).astype(np.uint8).tobytes(),
                     "size": size.astype(np.uint8).tobytes(),
                     "id": block.ids[block.owner[first[at]]].tobytes(),
-                    "bytes": pa.compress(block.bytes[inside].tobytes(), "zstd", asbytes=True),
+                    "bytes": _compressed(block.bytes[inside].tobytes()),
                 }
             size = (last - first + 1)[common]
             start = np.arange(size.sum()) + np.repeat(first[common] - np.cumsum(size) + size, size)
@@ -206,13 +220,14 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         counts = [len(a) // 4 for a in group.column("at").to_pylist()]
         at, first, size, ids = joined("at", np.int32), joined("first", np.uint8), joined("size", np.uint8), joined("id", np.int64)
         sizes = np.split(size.astype(int), np.cumsum(counts)[:-1])
-        body = np.frombuffer(b"".join(pa.decompress(b, int(s.sum()), "zstd", asbytes=True) for b, s in zip(group.column("bytes").to_pylist(), sizes) if len(s)), dtype=np.uint8)
         found = np.zeros(len(at), dtype=np.uint32)
         if len(at):
-            pieces = np.zeros((len(at), REACH + WINDOW), dtype=np.uint8)
-            wide = size.astype(np.int64)
-            column = np.arange(len(body)) + np.repeat(first.astype(np.int64) - np.cumsum(wide) + wide, wide)
-            pieces[np.repeat(np.arange(len(at)), wide), column] = body
+            pieces, row = np.zeros((len(at), REACH + WINDOW), dtype=np.uint8), 0
+            for wide, packed in zip(sizes, group.column("bytes").to_pylist()):
+                if len(wide):
+                    column = np.arange(wide.sum()) + np.repeat(first[row : row + len(wide)] - np.cumsum(wide) + wide, wide)
+                    pieces[np.repeat(np.arange(row, row + len(wide)), wide), column] = np.frombuffer(pa.decompress(packed, len(column), "zstd"), np.uint8)
+                    row += len(wide)
             found = _equal_windows(pieces, first, first.astype(int) + size - WINDOW, ids)
         window, turn = np.unique(joined("windows", np.uint64), return_inverse=True)
         least = np.full(len(window), _NO_ID)
@@ -227,7 +242,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         columns = zip(*rows)
         return pa.table({"block": group.column("block")} | {k: pa.array(c, pa.binary()) for k, c in zip(("at", "found", "windows", "older"), columns)})
 
-    sent = blocks.join(known, "block").mapInArrow(
+    sent = blocks.join(known, "block").join(copies, "block", "left").mapInArrow(
         send, "part int, block long, at binary, first binary, size binary, id binary, bytes binary, windows binary, window_ids binary"
     )
     compared = sent.groupBy("part").applyInArrow(compare, "block long, at binary, found binary, windows binary, older binary")
@@ -255,6 +270,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                 np.add.at(edge, start, 1)
                 np.add.at(edge, start + WINDOW, -1)
             gone = np.cumsum(edge[:-1]) > 0
+            gone |= np.repeat(block.copied & (np.diff(block.offsets) >= WINDOW), np.diff(block.offsets))
             out = []
             for key, a, b in zip(block.shown, block.offsets[:-1], block.offsets[1:]):
                 cut = gone[a:b]
@@ -262,7 +278,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                 out.append({"doc_id": key, "n_bytes": b - a, "n_removed": int(cut.sum()), "n_spans": spans, "kept": block.bytes[a:b][~cut].tobytes()})
             yield pa.RecordBatch.from_pylist(out, pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
-    return blocks.join(repeats, "block", "left").mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return blocks.join(repeats, "block", "left").join(copies, "block", "left").mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
