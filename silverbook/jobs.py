@@ -16,14 +16,14 @@ from silverbook.operators.dimensions import dim_uf, municipality_with_state
 from silverbook.plans import steps
 from silverbook.plans.silver import SilverTables, bronze_by_measure, build_silver, load_silver
 from silverbook.session import scratch_folder
-from silverbook.sources.landed import edition_rows, read_table, spread_small
+from silverbook.sources.landed import edition_rows, read_table
 from silverbook.sources.sinks import TableStore
 
 LATEST_EDITION = 2024
 
 
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    rows = spread_small(read_table(spark, data_dir, "sheet_rows"))
+    rows = read_table(spark, data_dir, "sheet_rows")
     return rows, read_table(spark, data_dir, "release_manifest")
 
 
@@ -42,7 +42,10 @@ def silver_of_edition(
 
 
 def _store(spark: SparkSession, store_root: str | None, purpose: str) -> TableStore:
-    return TableStore(spark, store_root or scratch_folder(spark, purpose))
+    """The caller's store; without one, a scratch store that leaves the shared catalog alone."""
+    if store_root:
+        return TableStore(spark, store_root)
+    return TableStore(spark, scratch_folder(spark, purpose), register=False)
 
 
 # -- the silver load -----------------------------------------------------------
@@ -100,27 +103,27 @@ def measure_long_union(spark: SparkSession, data_dir: str, release: int = LATEST
 
 def label_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct label with the municipality name cut out of it by position."""
-    return steps.label_names(spread_small(read_table(spark, data_dir, "sheet_rows")))
+    return steps.label_names(read_table(spark, data_dir, "sheet_rows"))
 
 
 def label_state_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct label with the state code cut out of it by position."""
-    return steps.label_state_codes(spread_small(read_table(spark, data_dir, "sheet_rows")))
+    return steps.label_state_codes(read_table(spark, data_dir, "sheet_rows"))
 
 
 def year_from_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every year column of the landed rows with its parsed year."""
-    return steps.year_columns(spread_small(read_table(spark, data_dir, "sheet_rows")))
+    return steps.year_columns(read_table(spark, data_dir, "sheet_rows"))
 
 
 def sentinel_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct cell text and its value after the suppression marker becomes NULL."""
-    return steps.sentinel_map(spread_small(read_table(spark, data_dir, "sheet_rows")))
+    return steps.sentinel_map(read_table(spark, data_dir, "sheet_rows"))
 
 
 def strict_double(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct cell text classified as number, suppressed or junk."""
-    return steps.text_kinds(spread_small(read_table(spark, data_dir, "sheet_rows")))
+    return steps.text_kinds(read_table(spark, data_dir, "sheet_rows"))
 
 
 def municipality_rows(spark: SparkSession, data_dir: str, release: int = LATEST_EDITION) -> DataFrame:
@@ -169,7 +172,7 @@ def lookup_municipality_key(spark: SparkSession, data_dir: str, release: int = L
 
 def ordered_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct label numbered 1..n in byte order, gap-free."""
-    return steps.label_ranks(spread_small(read_table(spark, data_dir, "sheet_rows")))
+    return steps.label_ranks(read_table(spark, data_dir, "sheet_rows"))
 
 
 # -- raw workbooks -------------------------------------------------------------------
@@ -323,7 +326,7 @@ def label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels differing only in case, spacing or accent encoding, grouped."""
     from silverbook.plans import quality
 
-    return quality.label_spelling_variants(spread_small(read_table(spark, data_dir, "sheet_rows")))
+    return quality.label_spelling_variants(read_table(spark, data_dir, "sheet_rows"))
 
 
 def subtotal_reconciliation(spark: SparkSession, data_dir: str, release: int = LATEST_EDITION) -> DataFrame:

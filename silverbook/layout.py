@@ -52,7 +52,7 @@ HEADER_YEAR = "Ano"
 SUPPRESSED = "..."
 
 # A published number: optional sign, digits, optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def column_letters(index: int) -> str:

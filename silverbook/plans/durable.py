@@ -22,7 +22,7 @@ def rerun_keeping_dimensions(
     spark: SparkSession, store: TableStore, first_rows: DataFrame, second_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT
 ) -> SilverTables:
     """Load ``first_rows``, then rerun with ``second_rows`` leaving existing dimensions untouched."""
-    load_silver(spark, store, bronze_by_measure(first_rows, layout), layout)
+    load_silver(spark, store, bronze_by_measure(first_rows, layout), layout, keep_dimensions=True)
     return load_silver(spark, store, bronze_by_measure(second_rows, layout), layout, keep_dimensions=True)
 
 

@@ -144,16 +144,15 @@ def merge_edition(current: DataFrame | None, cells: DataFrame, layout: Layout =
 def upsert_editions(
     store: TableStore, rows: DataFrame, releases: Iterable[int], layout: Layout = DEFAULT_LAYOUT
 ) -> DataFrame:
-    """Apply editions in the given order to the durable current-facts table; return it.
+    """Merge editions into the durable current-facts table; return it.
 
-    The member cells of all editions are computed once and checkpointed;
-    each edition then reads only its own cells.
+    Only the newest of the given editions counts for a key, so they are merged
+    in one pass, and text that a later edition replaces is never parsed.
     """
-    cells = member_cells(rows, layout).checkpoint(eager=True)
-    for release in releases:
-        current = store.read(UPSERT_TABLE) if store.exists(UPSERT_TABLE) else None
-        merged = merge_edition(current, cells.where(F.col("release") == release), layout)
-        store.replace(merged, UPSERT_TABLE)
+    cells = member_cells(rows, layout).where(F.col("release").isin(list(releases)))
+    newest = cells.groupBy(*KEY).agg(F.max("release").alias("release"))
+    current = store.read(UPSERT_TABLE) if store.exists(UPSERT_TABLE) else None
+    store.replace(merge_edition(current, cells.join(newest, [*KEY, "release"], "left_semi"), layout), UPSERT_TABLE)
     return store.read(UPSERT_TABLE)
 
 
@@ -169,6 +168,7 @@ def current_facts_at_once(rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> D
 # -- municipality history (type-2 slowly changing dimension) ----------------------------
 
 HISTORY_TABLE = "municipality_history"
+MEMBERS_TABLE = "municipality_editions"
 
 
 def edition_members(rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
@@ -177,53 +177,31 @@ def edition_members(rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFra
     return kept.where(F.col("reason").isNull()).select("release", "nome_municipio", "sigla_uf").distinct()
 
 
-def merge_history(history: DataFrame | None, members: DataFrame, release: int, previous: int | None) -> DataFrame:
-    """Merge one edition's members into the history.
-
-    Open intervals of members still present are extended to ``release``;
-    open intervals of absent members are closed; members without an open
-    interval start a new one.
-    """
-    keys = ["nome_municipio", "sigla_uf"]
-    now = members.select(*keys).withColumn("_present", F.lit(True))
-    if history is None:
-        return now.select(*keys, F.lit(release).alias("valid_from"), F.lit(release).alias("valid_to"),
-                          F.lit(True).alias("is_current"))
-    open_ = history.where(F.col("valid_to") == F.lit(previous)) if previous is not None else history.limit(0)
-    closed = history.join(open_.select(*keys, "valid_from"), [*keys, "valid_from"], "left_anti")
-    merged = open_.join(now, keys, "full_outer")
-    extended = merged.select(
-        *keys,
-        F.coalesce("valid_from", F.lit(release)).alias("valid_from"),
-        F.when(F.col("_present"), F.lit(release)).otherwise(F.col("valid_to")).alias("valid_to"),
-    )
-    out = closed.select(*keys, "valid_from", "valid_to").unionByName(extended)
-    return out.withColumn("is_current", F.col("valid_to") == F.lit(release))
-
-
 def history_by_edition(
     store: TableStore, rows: DataFrame, releases: Iterable[int], layout: Layout = DEFAULT_LAYOUT
 ) -> DataFrame:
-    """Merge editions, in ascending order, into the durable history table; return it."""
-    members = edition_members(rows, layout)
-    previous = None
-    if store.exists(HISTORY_TABLE):
-        previous = store.read(HISTORY_TABLE).agg(F.max("valid_to")).first()[0]
-    for release in sorted(releases):
-        if previous is not None and release <= previous:
-            continue  # already merged: merging it again would change nothing
-        history = store.read(HISTORY_TABLE) if store.exists(HISTORY_TABLE) else None
-        merged = merge_history(history, members.where(F.col("release") == release), release, previous)
-        store.replace(merged, HISTORY_TABLE)
-        previous = release
+    """Merge editions, in any order, into the durable history table; return it.
+
+    The members of each edition are kept in a table of their own. A late or
+    redelivered edition replaces its rows there, and the intervals follow.
+    """
+    releases = list(releases)
+    members = edition_members(rows, layout).where(F.col("release").isin(releases))
+    if store.exists(MEMBERS_TABLE):
+        members = members.unionByName(store.read(MEMBERS_TABLE).where(~F.col("release").isin(releases)))
+    store.replace_all({MEMBERS_TABLE: lambda _: members, HISTORY_TABLE: lambda new: member_intervals(new[MEMBERS_TABLE])})
     return store.read(HISTORY_TABLE)
 
 
 def history_at_once(rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-    """The same history as islands of consecutive editions, in one pass."""
+    """The history of the given rows alone, without a durable table."""
+    return member_intervals(edition_members(rows, layout))
+
+
+def member_intervals(members: DataFrame) -> DataFrame:
+    """Runs of consecutive editions of each member."""
     from pyspark.sql import Window
 
-    members = edition_members(rows, layout)
     releases = sorted(r[0] for r in members.select("release").distinct().collect())  # a handful of editions
     if not releases:
         return members.select(

@@ -10,6 +10,7 @@ facts and dimension never disagree.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,6 +97,8 @@ def load_silver(
       no facts); with ``stable_keys`` new members are appended with the next
       ids and existing members keep theirs.
     * Facts are always replaced, keyed against the dimension as stored.
+
+    Dimension and facts become current together, or not at all.
     """
     store.create_namespace()
     # Seeds have a size fixed by the layout: one file each.
@@ -105,18 +108,19 @@ def load_silver(
     years = store.read("dim_tempo")
 
     first = layout.measures[0]
-    if keep_dimensions and store.exists("dim_municipio"):
-        pass
-    elif stable_keys and store.exists("dim_municipio"):
-        merged = extend_dim_municipio(store.read("dim_municipio"), bronze[first], states, layout.label_col)
-        store.replace(merged, "dim_municipio")
-    else:
-        store.replace(build_dim_municipio(bronze[first], states, layout.label_col), "dim_municipio")
-    dim_m = store.read("dim_municipio")
+    stored = store.read("dim_municipio") if store.exists("dim_municipio") else None
+    builders = {}
+    if stored is not None and stable_keys and not keep_dimensions:
+        builders["dim_municipio"] = lambda _: extend_dim_municipio(stored, bronze[first], states, layout.label_col)
+    elif stored is None or not keep_dimensions:
+        builders["dim_municipio"] = lambda _: build_dim_municipio(bronze[first], states, layout.label_col)
+
+    def fact(measure: str) -> Callable[[dict[str, DataFrame]], DataFrame]:
+        return lambda new: build_fact(
+            bronze[measure], municipality_with_state(new.get("dim_municipio", stored), states), years, measure, layout
+        )
 
-    members = municipality_with_state(dim_m, states)
-    for m in layout.measures:
-        store.replace(build_fact(bronze[m], members, years, m, layout), layout.fact_table(m))
+    store.replace_all(builders | {layout.fact_table(m): fact(m) for m in layout.measures})
     return read_silver(store, layout)
 
 

@@ -98,32 +98,3 @@ def epoch_micros(df: DataFrame, col: str) -> F.Column:
     if isinstance(df.schema[col].dataType, T.TimestampNTZType):
         return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(col))
     return F.unix_micros(F.col(col))
-
-
-SPREAD_MAX_BYTES = 1 << 30  # only inputs below 1 GiB are worth a round-robin shuffle
-
-
-def _input_bytes(df: DataFrame) -> int:
-    """Total size of the files a scan reads (Hadoop file status, no data read)."""
-    sc = df.sparkSession.sparkContext
-    conf = sc._jsc.hadoopConfiguration()
-    total = 0
-    for name in df.inputFiles():
-        path = sc._jvm.org.apache.hadoop.fs.Path(name)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
-
-
-def spread_small(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
-    """Spread a small scan that has fewer partitions than the cluster has cores.
-
-    A small table stored as one row group is read by one task, so all the
-    row-level work before the first shuffle would run serially. Such a scan
-    is redistributed over the cores when its files total less than
-    ``max_bytes``, where the extra shuffle is cheap; a larger table keeps the
-    byte-sized splits of its scan, which already scale with its size.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores or _input_bytes(df) >= max_bytes:
-        return df
-    return df.repartition(cores)

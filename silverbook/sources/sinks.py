@@ -14,11 +14,15 @@ the session catalog, pointing at its current version, for SQL users.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _VERSION_PREFIX = "v"
 _VERSION_DIGITS = 8
+_LOAD_PREFIX = "_LOAD-"
 
 
 class TableStore:
@@ -51,7 +55,8 @@ class TableStore:
             child = status.getPath()
             base = child.getName()
             if status.isDirectory() and base.startswith(_VERSION_PREFIX) and base[1:].isdigit():
-                done = fs.exists(child.suffix("/_SUCCESS"))
+                load = [f.getPath().getName() for f in fs.listStatus(child) if f.getPath().getName().startswith(_LOAD_PREFIX)]
+                done = fs.exists(child.suffix("/_SUCCESS")) if not load else self._exists(self._load_path(load[0]))
                 out.append((int(base[1:]), done))
         return sorted(out)
 
@@ -124,6 +129,38 @@ class TableStore:
         self._register(name, path, schema, partition_by)
         return path
 
+    def replace_all(self, builders: dict[str, Callable[[dict[str, DataFrame]], DataFrame]]) -> None:
+        """Replace several tables with one commit.
+
+        Each builder gets the tables written before it in this load. Until the
+        last one is written, readers see every table as it was; then a single
+        marker file makes all new versions current. A load that fails leaves
+        the stored tables unchanged.
+        """
+        marker, staged = f"{_LOAD_PREFIX}{uuid.uuid4().hex}", {}
+        for name, build in builders.items():
+            df = build({n: self.spark.read.schema(s).parquet(p) for n, (p, s) in staged.items()})
+            versions = self._versions(name)
+            path = self._version_path(name, versions[-1][0] + 1 if versions else 1)
+            self._touch(f"{path}/{marker}")  # before the data, so the version never counts on its own
+            df.write.mode("append").parquet(path)
+            staged[name] = (path, df.schema)
+        self._touch(self._load_path(marker))
+        for name, (path, schema) in staged.items():
+            self._schemas[path] = schema
+            self._register(name, path, schema, None)
+
+    def _load_path(self, marker: str) -> str:
+        return f"{self.root}/{self.namespace}/_loads/{marker}"
+
+    def _exists(self, path: str) -> bool:
+        p, fs = self._hadoop(path)
+        return fs.exists(p)
+
+    def _touch(self, path: str) -> None:
+        p, fs = self._hadoop(path)
+        fs.create(p).close()
+
     def write_if_absent(self, df: DataFrame, name: str) -> bool:
         """Write ``df`` only when ``name`` has no committed version; True if written."""
         self.create_namespace()

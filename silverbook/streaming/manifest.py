@@ -32,7 +32,8 @@ def dedup_announcements(stream: DataFrame, sink: str, checkpoint: str) -> Stream
     )
 
 
-_STATE_SCHEMA = T.StructType([T.StructField("max_published_us", T.LongType())])
+#: Latest landing time so far, and the latest publication among deliveries up to it and strictly before it.
+_STATE_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in ("last_landed_us", "max_published_us", "earlier_published_us")])
 _CLASSIFIED_SCHEMA = T.StructType(
     [
         T.StructField("delivery_id", T.LongType()),
@@ -42,12 +43,12 @@ _CLASSIFIED_SCHEMA = T.StructType(
 )
 
 
-def classify_lateness(batch: DataFrame, previous_max_us: int | None) -> DataFrame:
+def classify_lateness(batch: DataFrame, last_landed_us: int | None, max_published_us: int | None, earlier_published_us: int | None) -> DataFrame:
     """Classify one batch of distinct deliveries against the event-time watermark.
 
     For a delivery d the watermark is the greatest ``published_at`` among
     deliveries that landed strictly before d (in this batch, or earlier as
-    ``previous_max_us``) minus 30 days. d is 'late' if published before the
+    the carried state says) minus 30 days. d is 'late' if published before the
     watermark, 'unknown' without a publication time, else 'on_time'.
     """
     d = batch.select(
@@ -57,8 +58,9 @@ def classify_lateness(batch: DataFrame, previous_max_us: int | None) -> DataFram
     )
     d = max_over_earlier(d, "land_us", "pub_us", "seen")
     seen = F.col("seen")
-    if previous_max_us is not None:
-        seen = F.greatest(seen, F.lit(previous_max_us))
+    tied = F.coalesce(F.col("land_us") == F.lit(last_landed_us).cast("long"), F.lit(False))
+    carried = F.when(tied, F.lit(earlier_published_us).cast("long")).otherwise(F.lit(max_published_us).cast("long"))
+    seen = F.greatest(seen, carried)
     watermark = seen - F.lit(LATE_AFTER_MICROS)
     status = (
         F.when(F.col("pub_us").isNull(), F.lit("unknown"))
@@ -80,12 +82,17 @@ def lateness_stream(stream: DataFrame, root: str, checkpoint: str) -> StreamingQ
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prior = read_batches(spark, state_root, _STATE_SCHEMA, before=batch_id)
-        previous = prior.agg(F.max("max_published_us")).first()[0]
+        last, published, earlier = prior.agg(
+            F.max("last_landed_us"), F.max("max_published_us"), F.max_by("earlier_published_us", F.struct("last_landed_us", "max_published_us", "earlier_published_us"))
+        ).first()
         distinct = batch.dropDuplicates(["delivery_id"])
-        write_batch(classify_lateness(distinct, previous), out_root, batch_id)
-        batch_max = distinct.agg(F.max(epoch_micros(distinct, "published_at"))).first()[0]
-        values = [v for v in (previous, batch_max) if v is not None]
-        state = spark.createDataFrame([(max(values) if values else None,)], _STATE_SCHEMA)
+        write_batch(classify_lateness(distinct, last, published, earlier), out_root, batch_id)
+        landed, sent = epoch_micros(distinct, "landed_at"), epoch_micros(distinct, "published_at")
+        top = distinct.agg(F.max(landed)).first()[0]
+        newest = max((v for v in (last, top) if v is not None), default=None)
+        now, before = distinct.agg(F.max(sent), F.max(F.when(landed < F.lit(newest).cast("long"), sent))).first()
+        latest = lambda *values: max((v for v in values if v is not None), default=None)
+        state = spark.createDataFrame([(newest, latest(published, now), latest(earlier if newest == last else published, before))], _STATE_SCHEMA)
         write_batch(state, state_root, batch_id)
 
     return (

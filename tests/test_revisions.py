@@ -52,16 +52,16 @@ def test_history_merge_matches_islands(spark, mid_dir):
     assert same_rows(merged, rows_of(R.history_at_once(rows)))
 
 
-def test_history_reopens_after_gap(spark):
-    from silverbook.plans.revisions import merge_history
+def test_late_edition_joins_the_history(spark):
+    from silverbook.plans.revisions import member_intervals
 
-    def members(names):
-        return spark.createDataFrame([(n, "SP") for n in names], "nome_municipio string, sigla_uf string")
+    def intervals(*editions):
+        rows = [(e, m, "SP") for e in editions for m in ("AB" if e != 2022 else "A")]
+        members = spark.createDataFrame(rows, "release int, nome_municipio string, sigla_uf string")
+        return sorted((r.nome_municipio, r.valid_from, r.valid_to, r.is_current) for r in member_intervals(members).collect())
 
-    h = merge_history(None, members(["A", "B"]), 2021, None)
-    h = merge_history(h, members(["A"]), 2022, 2021)
-    h = merge_history(h, members(["A", "B"]), 2023, 2022)
-    assert sorted(rows_of(h)) == [("A", "SP", 2021, 2023, True), ("B", "SP", 2021, 2021, False), ("B", "SP", 2023, 2023, True)]
+    assert intervals(2021, 2023) == [("A", 2021, 2023, True), ("B", 2021, 2023, True)]
+    assert intervals(2023, 2022, 2021) == [("A", 2021, 2023, True), ("B", 2021, 2021, False), ("B", 2023, 2023, True)]
 
 
 def test_merge_parses_only_winning_cells(spark):
