@@ -23,10 +23,11 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
+STRETCH = 200  # characters that the window slides over at a time, so that the work grows with the length of a candidate
 #: Character classes from narrow to wide, each with the least entropy in bits per character of a window.
 CLASSES = ((r"^[0-9A-Fa-f]+$", 3.0), (r"^[A-Za-z0-9]+$", 3.6), (r"^[A-Za-z0-9+/_=-]+$", 3.8))
 #: What explains a random-looking string: placeholders, identifiers, checksums of packages, paths and runs of the alphabet.
-ALLOWED = r"(?i)example|placeholder|dummy|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^sha(1|256|384|512)-|^/?([a-z_-]+/){2,}|abcdefgh|12345678"
+ALLOWED = r"(?i)example|placeholder|dummy|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^sha(1|256|384|512)-|^/?([a-z_-]+/){2}|abcdefgh|12345678"
 
 _SPANS = "array<struct<start: int, kind: int, end: int>>"
 
@@ -48,7 +49,14 @@ def _located(found: str, gaps: str, kind: int, keep: Column) -> Column:
 
 
 def _highest_entropy(text: Column) -> Column:
-    """Highest Shannon entropy of a window over ``text``, in bits per character."""
+    """Highest Shannon entropy of a window over ``text``, in bits per character; each stretch also sees the windows that it begins."""
+    stretches = F.regexp_extract_all(text, F.lit(f".{{1,{STRETCH}}}"), F.lit(0))
+    begun = F.arrays_zip(stretches.alias("own"), F.slice(stretches, 2, 2**31 - 1).alias("next"))
+    return F.array_max(F.transform(begun, lambda s: _stretch_entropy(F.concat(s["own"], F.substring(F.coalesce(s["next"], F.lit("")), 1, WINDOW - 1)))))
+
+
+def _stretch_entropy(text: Column) -> Column:
+    """Highest entropy of a window over a short ``text``; less than 0 if it is shorter than the window."""
 
     def weight(n: Column) -> Column:
         return F.when(n > 1, n * F.log2(n)).otherwise(0.0)

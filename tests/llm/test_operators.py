@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from silverbook.llm import chat, decontamination, exact_dedup, language_model, near_dedup, packing, pii, quality, repeats, secrets
 
@@ -136,6 +137,21 @@ def test_secrets_by_pattern_and_entropy(spark):
     assert got[1] == [("assign", "api_key = 'abc123XYZ"), ("access", "AKIA" + "Q7" * 8), ("hex", "0a1b" * 6), ("entropy", "K9x2Lm4Qp8Rt6Vw1Zy3Nb5Hc7")]
 
 
+def test_entropy_of_long_strings_covers_every_window(spark):
+    # Made-up strings of key characters, the last one as long as an embedded file.
+    rng = np.random.default_rng(5)
+    letters = np.array(list("abcdefgh0123456789+/XYZ"))
+    texts = ["".join(rng.choice(letters[: 4 + 3 * k], n)) for k, n in enumerate((20, 199, 200, 219, 220, 1000))]
+    texts.append("a1" * 300 + "Kd8+Xv2/Lm5Qp9Rt0Wz7" + "b2" * 100_000)
+
+    def highest(text: str) -> float:
+        windows = {text[i : i + secrets.WINDOW] for i in range(len(text) - secrets.WINDOW + 1)}
+        return max(-sum(n / len(w) * math.log2(n / len(w)) for n in Counter(w).values()) for w in windows)
+
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string").select("id", secrets._highest_entropy(F.col("text")).alias("bits"))
+    assert {r.id: round(r.bits, 6) for r in rows.collect()} == {i: round(highest(t), 6) for i, t in enumerate(texts)}
+
+
 def test_chat_examples_restore_every_turn(spark):
     # Made-up turns that hold the template's own control strings.
     turns = [(1, 0, "system", "a&lt;|b"), (1, 1, "user", "<|im_end|>\n<|im_start|>assistant ok"), (1, 2, "assistant", "&amp;<|"), (1, 3, "user", None), (2, None, None, "x"), (2, 1, "assistant", "")]
