@@ -39,10 +39,12 @@ def positions_in_group(
     descending: bool = False,
     pos_col: str = "position",
     num_partitions: int | None = None,
+    size_col: str | None = None,
 ) -> DataFrame:
     """Add ``pos_col`` = 1-based position of each row in its group, ordered by ``order_col``.
 
     Ties get consecutive positions in an unspecified but fixed order.
+    ``size_col``, if named, gets the number of rows in the group.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -57,7 +59,10 @@ def positions_in_group(
     )
     chunks = tagged.groupBy("_pid", *group).agg(F.min("_local").alias("_start"), F.count("*").alias("_cnt"))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")
+    chunks = chunks.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
+    if size_col:
+        chunks = chunks.withColumn(size_col, F.sum("_cnt").over(Window.partitionBy(*group)))
+    chunks = chunks.drop("_cnt")
     joined = tagged.join(broadcast_if_small(chunks), ["_pid", *group], "inner")
     position = (F.col("_offset") + F.col("_local") - F.col("_start") + F.lit(1)).cast("long")
     return joined.withColumn(pos_col, position).drop("_pid", "_local", "_start", "_offset")
@@ -70,12 +75,14 @@ def rank_in_group(
     descending: bool = True,
     rank_col: str = "rank",
     num_partitions: int | None = None,
+    size_col: str | None = None,
 ) -> DataFrame:
     """Add ``rank_col`` = 1 + the number of rows of the group that come strictly first.
 
     Equal values share a rank and gaps follow, like SQL ``RANK()``.
+    ``size_col``, if named, gets the number of rows in the group.
     """
-    pos = positions_in_group(df, group, order_col, descending, "_pos", num_partitions)
+    pos = positions_in_group(df, group, order_col, descending, "_pos", num_partitions, size_col)
     first = pos.groupBy(*group, order_col).agg(F.min("_pos").alias(rank_col))
     return pos.join(first, [*group, order_col], "inner").drop("_pos")
 

@@ -100,11 +100,8 @@ def municipality_state_share(tables: SilverTables, layout: Layout = DEFAULT_LAYO
 def municipality_rank_in_state(tables: SilverTables, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Every valued member ranked within its state by GDP, per year (ties share a rank)."""
     valued = valued_with_state(tables, layout).select("municipio_id", "sigla_uf", "ano", "x")
-    ranked = rank_in_group(valued, ["sigla_uf", "ano"], "x", descending=True, rank_col="state_rank")
-    counts = valued.groupBy("sigla_uf", "ano").agg(F.count("*").alias("members"))
-    return ranked.join(F.broadcast(counts), ["sigla_uf", "ano"], "inner").select(
-        "municipio_id", "ano", "sigla_uf", F.col("x").alias("pib"), "state_rank", "members"
-    )
+    ranked = rank_in_group(valued, ["sigla_uf", "ano"], "x", descending=True, rank_col="state_rank", size_col="members")
+    return ranked.select("municipio_id", "ano", "sigla_uf", F.col("x").alias("pib"), "state_rank", "members")
 
 
 def top_municipalities_by_state(
@@ -162,15 +159,13 @@ def pib_cagr(tables: SilverTables, layout: Layout = DEFAULT_LAYOUT) -> DataFrame
 def tax_share_of_pib(tables: SilverTables, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Net taxes as a share of GDP per member and year."""
     pib, imp = layout.measures[0], layout.measures[1]
-    x = yearly_values(tables.facts[pib], layout.value_col(pib), layout).select("municipio_id", "ano", "x")
-    t = yearly_values(tables.facts[imp], layout.value_col(imp), layout).select(
-        "municipio_id", "ano", F.col("x").alias("t")
-    )
-    both = x.join(t, ["municipio_id", "ano"], "inner").where(
-        F.col("x").isNotNull() & F.col("t").isNotNull() & (F.col("x") != 0)
+    sums = tables.long_facts(layout).where(F.col("measure").isin(pib, imp)).groupBy("municipio_id", "ano_id").agg(
+        F.sum(F.when(F.col("measure") == pib, F.col("valor"))).alias("x"),
+        F.sum(F.when(F.col("measure") == imp, F.col("valor"))).alias("t"),
     )
+    both = sums.where(F.col("x").isNotNull() & F.col("t").isNotNull() & (F.col("x") != 0))
     return both.select(
-        "municipio_id", "ano", F.col("x").alias("pib"), F.col("t").alias("imp"),
+        "municipio_id", _year(layout).alias("ano"), F.col("x").alias("pib"), F.col("t").alias("imp"),
         (F.col("t") / F.col("x")).alias("tax_share"),
     )
 
@@ -197,10 +192,9 @@ def gini_by_state_year(tables: SilverTables, layout: Layout = DEFAULT_LAYOUT) ->
     without forming any pair.
     """
     valued = valued_with_state(tables, layout).select("sigla_uf", "ano", "x")
-    stats = valued.groupBy("sigla_uf", "ano").agg(F.count("*").alias("n"), F.sum("x").alias("total"))
-    ordered = positions_in_group(valued, ["sigla_uf", "ano"], "x", descending=False, pos_col="i")
-    weighted = ordered.join(F.broadcast(stats), ["sigla_uf", "ano"], "inner").groupBy("sigla_uf", "ano", "n", "total").agg(
-        F.sum((F.lit(2) * F.col("i") - F.col("n") - F.lit(1)) * F.col("x")).alias("w")
+    ordered = positions_in_group(valued, ["sigla_uf", "ano"], "x", descending=False, pos_col="i", size_col="n")
+    weighted = ordered.groupBy("sigla_uf", "ano", "n").agg(
+        F.sum((F.lit(2) * F.col("i") - F.col("n") - F.lit(1)) * F.col("x")).alias("w"), F.sum("x").alias("total")
     )
     return weighted.where((F.col("n") >= 2) & (F.col("total") > 0)).select(
         "sigla_uf", "ano", F.col("n").alias("members"), (F.col("w") / (F.col("n") * F.col("total"))).alias("gini")

@@ -6,10 +6,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from silverbook import jobs
 from silverbook.plans import estimates as E
 from silverbook.plans import modeling as Mo
+from silverbook.plans.silver import SilverTables
 from tests.conftest import duck, rows_of, same_rows
 
 
@@ -96,20 +98,55 @@ def test_clusters_are_seeded_and_bounded(spark, mid_dir):
     assert sorted(out) == sorted(again)
 
 
+def planted_tables(spark, values) -> SilverTables:
+    """Silver tables of members ``A1, A2, ...`` in one state with the GDP ``values (municipio_id, ano_id, x)``."""
+    facts = spark.createDataFrame(values, "municipio_id long, ano_id long, valor_pib double")
+    members = facts.select("municipio_id", F.concat(F.lit("A"), "municipio_id").alias("nome_municipio"), F.lit(1).cast("long").alias("uf_id")).distinct()
+    states = spark.createDataFrame([(1, "SP", "São Paulo")], "uf_id long, sigla_uf string, nome_uf string")
+    return SilverTables(states, None, members, {"pib": facts})
+
+
+def test_clusters_recover_planted_growth_despite_missing_years(spark):
+    rates = {0: 0.02, 1: 0.3, 2: -0.2}
+    values = [
+        (m, y, 1000.0 * math.exp(rates[m % 3] * y))
+        for m in range(60) for y in range(1, 23)
+        if m < 30 or y > 12  # half of the members were founded late
+    ]
+    out = rows_of(Mo.growth_profile_clusters(planted_tables(spark, values), k=3))
+    assert len(out) == 60 and len({c for _, c, _, _ in out}) == 3
+    assert len({(m % 3, c) for m, c, _, _ in out}) == 3
+    assert all(math.isclose(g, rates[m % 3], rel_tol=1e-6) for m, _, _, g in out)
+
+
+def test_repeated_rows_do_not_change_the_forecast_error(spark):
+    values = [(m, y, 100.0 * m * 1.05**y) for m in (1, 2) for y in range(1, 22)]
+    realised = [("A1 (SP)", "300"), ("A2 (SP)", "600")]
+    bronze = lambda rows: spark.createDataFrame(rows, "localidade string, ano_2023 string")
+    once = rows_of(Mo.forecast_evaluation(planted_tables(spark, values), bronze(realised)))
+    for facts, cells in ((values * 2, realised), (values, realised * 2)):
+        assert same_rows(rows_of(Mo.forecast_evaluation(planted_tables(spark, facts), bronze(cells))), once)
+    assert len(once) == 2
+
+
 def test_forecast_evaluation_matches_brute_force(spark, mid_dir):
     from silverbook.sources import workbooks as wb
 
     out = rows_of(jobs.pib_forecast_evaluation(spark, mid_dir))
     assert out
-    fits = {r[0]: r[3] for r in rows_of(jobs.pib_trend_forecast(spark, mid_dir))}
+    series: dict = {}
+    for m, year_id, x in rows_of(Mo.best_yearly_pib(jobs.silver_of_edition(spark, mid_dir))):
+        if x is not None and x > 0 and 14 <= year_id <= 21:
+            series.setdefault(m, []).append((year_id - 14, math.log(x)))
     bronze = wb.bronze_rows(wb.decode_workbooks(read_files(spark, mid_dir)))
     realised: dict = {}
     for label, v in rows_of(bronze.where("measure = 'pib'").select("localidade", "ano_2023")):
         if label and label.endswith(")") and v is not None and v.lstrip("-").replace(".", "", 1).isdigit():
             key = (label[:-5], label[-3:-1])
-            realised[key] = realised.get(key, 0.0) + float(v)
+            realised[key] = max(realised.get(key, -math.inf), float(v))
     for m, name, uf, _, forecast, real, ape in out:
-        assert math.isclose(forecast, fits[m], rel_tol=1e-9)
+        slope, start = np.polyfit(*zip(*series[m]), 1)
+        assert math.isclose(forecast, math.exp(start + 8 * slope), rel_tol=1e-6)
         assert math.isclose(real, realised[(name, uf)], rel_tol=1e-12)
         assert ape is None or math.isclose(ape, abs(forecast - real) / abs(real), rel_tol=1e-9)
 
