@@ -33,6 +33,7 @@ BUCKETS = 1 << 14
 FEATURES = 4
 ROUNDS = 2
 FREQUENT = 1 << 17  # words whose counts are sent to every task
+CACHED = 4096  # tokens whose classes are weighed at once
 _PARTS = 64  # of the gradient, summed in parallel
 _END = np.uint64(0x5DEECE66D << 6)
 
@@ -58,14 +59,19 @@ def _history(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _class_shares(weights: np.ndarray, prior: np.ndarray, history: np.ndarray) -> np.ndarray:
-    """Softmax over the classes for each token."""
-    logits = weights[history[0]] + prior
-    for row in history[1:]:
-        logits += weights[row]
-    logits -= logits.max(axis=1, keepdims=True)
-    np.exp(logits, out=logits)
-    logits /= logits.sum(axis=1, keepdims=True)
-    return logits
+    """Softmax over the classes for each token, in blocks that stay in the processor's cache.
+
+    Each step moves a weight by ``3 / FEATURES`` at most, so no exponential overflows.
+    """
+    shares = np.empty((history.shape[1], CLASSES), dtype=np.float32)
+    for start in range(0, len(shares), CACHED):
+        block, places = shares[start : start + CACHED], history[:, start : start + CACHED]
+        block[:] = prior
+        for row in places:
+            block += np.take(weights, row, axis=0)
+        np.exp(block, out=block)
+        block /= (block @ np.ones(CLASSES, dtype=np.float32))[:, None]
+    return shares
 
 
 def _trained(texts: DataFrame, prior: np.ndarray) -> np.ndarray:
@@ -74,18 +80,17 @@ def _trained(texts: DataFrame, prior: np.ndarray) -> np.ndarray:
     for _ in range(ROUNDS):
 
         def gradient(batches: Iterator[pa.RecordBatch], weights: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
-            seen, expected = np.zeros((BUCKETS, CLASSES)), np.zeros((BUCKETS, CLASSES))
+            seen, expected = np.zeros((BUCKETS, CLASSES)), np.zeros((CLASSES, BUCKETS))
             for batch in slices(batches):
                 tokens, first = _tokens(batch.column("text"))
                 history = _history(tokens, first)
                 classes = (tokens % np.uint64(CLASSES)).astype(np.int64)
-                shares = _class_shares(weights, prior, history)
+                shares = np.ascontiguousarray(_class_shares(weights, prior, history).T)
                 for row in history:
                     seen += np.bincount(row * CLASSES + classes, minlength=BUCKETS * CLASSES).reshape(seen.shape)
-                    order = np.argsort(row, kind="stable")
-                    bucket, start = np.unique(row[order], return_index=True)
-                    expected[bucket] += np.add.reduceat(shares[order], start, axis=0)
-            parts = np.stack([seen, expected]).astype(np.float32).reshape(2, _PARTS, -1).transpose(1, 0, 2)
+                    for k in range(CLASSES):
+                        expected[k] += np.bincount(row, shares[k], BUCKETS)
+            parts = np.stack([seen, expected.T]).astype(np.float32).reshape(2, _PARTS, -1).transpose(1, 0, 2)
             yield pa.RecordBatch.from_arrays([pa.array(range(_PARTS), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], names=["part", "sums"])
 
         def added(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
