@@ -24,7 +24,7 @@ from silverbook.plans.silver import SilverTables
 from silverbook.sources.landed import distinct_deliveries
 
 PERCENTILE_ACCURACY = 10_000  # rank error at most n / 10000
-DISTINCT_RSD = 0.005  # HyperLogLog++ relative standard deviation
+SKETCH_LOG_SIZE = 16  # of HyperLogLog sketches: a relative standard error of about 0.4 %
 
 
 def pib_percentiles_approx(tables: SilverTables, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
@@ -59,7 +59,7 @@ def distinct_municipalities_approx(sheet_rows: DataFrame, manifest: DataFrame, l
         .join(releases, "delivery_id", "inner")
     )
     return rows.groupBy("release", "sigla_uf").agg(
-        F.approx_count_distinct(label, DISTINCT_RSD).cast("double").alias("estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg(label, SKETCH_LOG_SIZE)).cast("double").alias("estimate")
     )
 
 

@@ -174,10 +174,12 @@ def export_partitioned(df: DataFrame, path: str, partition_col: str = "ano_id")
     """Write ``df`` partitioned by ``partition_col``, replacing only the partitions it holds.
 
     Uses Spark's dynamic partition overwrite: partitions absent from ``df``
-    keep their files.
+    keep their files. Rows are first gathered by partition, in tasks of even
+    size, so each partition gets few files and a large one is still split.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
