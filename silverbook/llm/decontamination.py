@@ -5,14 +5,14 @@ together, words under a ``0`` are ignored. Test items and documents that share
 a passage share seed hashes even where single words were replaced. Each hit
 proves which words agree; hits on one diagonal (the same shift between
 document and item) are put together, and a passage counts when enough words
-agree, densely enough.
+agree, densely enough, whatever else lies on its diagonal.
 
 Everything is built from Spark SQL functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from silverbook.operators.ranking import broadcast_if_small
@@ -34,25 +34,42 @@ def _seeds(texts: DataFrame) -> DataFrame:
     return placed.select("id", "place", F.explode(F.array(*(one(k, m) for k, m in enumerate(MASKS)))).alias("seed")).select("id", "place", "seed.*")
 
 
+def _passages(agreeing: DataFrame) -> DataFrame:
+    """The passages among the equal words ``doc_id, item_id, shift, word``.
+
+    A diagonal can hold several passages with other words between them. For
+    each equal word, the start tried is the earlier one with the lowest level:
+    if that one gives no passage, none does. Ends with one start are one passage.
+    """
+    diagonal = Window.partitionBy("doc_id", "item_id", "shift").orderBy("word")
+    earlier = diagonal.rowsBetween(Window.unboundedPreceding, 1 - LEAST_WORDS)
+    level = F.expr(f"nth - {LEAST_DENSITY} * word")
+    ends = agreeing.withColumn("nth", F.row_number().over(diagonal)).withColumn("level", level)
+    ends = ends.withColumn("first", F.min(F.struct("level", "word", "nth")).over(earlier))
+    return (
+        ends.where(f"nth - first.nth + 1 >= {LEAST_DENSITY} * (word - first.word + 1)")
+        .groupBy("doc_id", "item_id", "shift", F.col("first.word").alias("start_word"))
+        .agg((F.max("word") - F.min("first.word") + 1).alias("words"), (F.max("nth") - F.min("first.nth") + 1).cast("long").alias("agreeing"))
+    )
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Passages that documents share with benchmark items.
 
     Returns ``doc_id, item_id, start_word, words, agreeing``: where the passage
     begins in the document, how many words it spans and how many of them are
     proved equal. A passage needs ``LEAST_WORDS`` equal words and a share of
-    ``LEAST_DENSITY``. Case and punctuation are ignored. Null or short texts
-    have no passages, repeated rows are reported once, and an empty benchmark
-    gives an empty result. The benchmark's seeds are broadcast only after a
-    count; a larger set is joined by hash.
+    ``LEAST_DENSITY``; one item can have several in a document. Case and
+    punctuation are ignored. Null or short texts have no passages, repeated rows
+    are reported once, and an empty benchmark gives an empty result. The
+    benchmark's seeds are broadcast only after a count; a larger set is joined
+    by hash.
     """
     items = _seeds(benchmark.select(F.col("item_id").alias("id"), "text")).withColumnsRenamed({"id": "item_id", "place": "item_place"}).distinct()
     hits = _seeds(docs.select(F.col("doc_id").alias("id"), "text")).join(broadcast_if_small(items), ["mask", "hash"])
     offsets = F.get(F.array(*(F.array(*(F.lit(i) for i in range(SPAN) if m[i] == "1")) for m in MASKS)), F.col("mask"))
     agreeing = hits.select(F.col("id").alias("doc_id"), "item_id", (F.col("place") - F.col("item_place")).alias("shift"), F.explode(F.transform(offsets, lambda o: o + F.col("place"))).alias("word")).distinct()
-    passages = agreeing.groupBy("doc_id", "item_id", "shift").agg(
-        F.min("word").alias("start_word"), (F.max("word") - F.min("word") + 1).alias("words"), F.count("*").alias("agreeing")
-    )
-    return passages.where(f"agreeing >= {LEAST_WORDS} AND agreeing >= {LEAST_DENSITY} * words").drop("shift")
+    return _passages(agreeing).drop("shift")
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

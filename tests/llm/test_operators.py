@@ -175,6 +175,15 @@ def test_decontamination_tolerates_replaced_words(spark):
     assert sorted(r.doc_id for r in decontamination.without_benchmark(table, bench).collect()) == [3, 4, 5]
 
 
+def test_decontamination_finds_quotes_with_other_words_between(spark):
+    short, long = prose(11, 60).split(), prose(12, 100).split()
+    docs = [(1, " ".join([*short[:20], *["other"] * 20, *short[40:]])), (2, " ".join([*long[:30], *["other"] * 40, *long[70:]])), (3, " ".join([*short[:8], *["other"] * 44, *short[52:]]))]
+    bench = spark.createDataFrame([(7, " ".join(short)), (8, " ".join(long))], "item_id long, text string")
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    found = sorted(tuple(r) for r in decontamination.benchmark_overlaps(table, bench).collect())
+    assert found == [(1, 7, 0, 20, 20), (1, 7, 40, 20, 20), (2, 8, 0, 30, 30), (2, 8, 70, 30, 30)]
+
+
 def test_quality_selection_keeps_clean_texts(spark):
     # Made-up texts: clean prose, and the same with repeated junk words or with two made-up insults.
     kinds = [i % 4 for i in range(400)]
