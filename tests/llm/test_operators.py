@@ -184,6 +184,15 @@ def test_decontamination_finds_quotes_with_other_words_between(spark):
     assert found == [(1, 7, 0, 20, 20), (1, 7, 40, 20, 20), (2, 8, 0, 30, 30), (2, 8, 70, 30, 30)]
 
 
+def test_decontamination_counts_equal_words_outside_of_seeds(spark):
+    item = prose(13, 32).split()
+    changed = ["other" if k >= 8 and k % 4 == 0 else w for k, w in enumerate(item)]
+    table = spark.createDataFrame([(1, "before it " + " ".join(changed))] * 2 + [(2, " ".join(changed[3:]))], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, " ".join(item))] * 2, "item_id long, text string")
+    found = sorted(tuple(r) for r in decontamination.benchmark_overlaps(table, bench).collect())
+    assert found == [(1, 7, 2, 32, 26), (2, 7, 0, 29, 23)]
+
+
 def test_quality_selection_keeps_clean_texts(spark):
     # Made-up texts: clean prose, and the same with repeated junk words or with two made-up insults.
     kinds = [i % 4 for i in range(400)]
