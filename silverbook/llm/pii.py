@@ -10,7 +10,7 @@ starts with a score, words nearby raise or lower it, and only those that reach
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,16 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{2,4}){3,8}\b")
+#: Length of an account number by country.
+_IBAN_LENGTHS = {
+    c[:2]: int(c[2:])
+    for c in (
+        "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 ES24 FI18 FK18 FO18 "
+        "FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 "
+        "MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 "
+        "SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30"
+    ).split()
+}
 _LOCAL_PHONE = re.compile(r"(?<![0-9+(])\(?0?[0-9]{2,4}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{3,4}(?![0-9])")
 _FOR = {
     "iban": re.compile(r"iban|account|konto|cuenta|compte|bank", re.I),
@@ -65,6 +75,24 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", domain.end() if domain and start < at else at + 1)
 
 
+def _ibans(text: str, free: Callable[[int, int], bool]) -> Iterator[tuple[int, int]]:
+    """Account numbers, also where capitalised words or numbers stand next to them.
+
+    The pattern takes in such neighbours, so every word end within a match is
+    tried: first the one that gives the country's length, then the longest.
+    """
+    match = _IBAN.search(text)
+    while match:
+        start, found = match.start(), None
+        ends = [(len(match[0][:n].replace(" ", "")), start + n) for n in range(15, len(match[0]) + 1) if match[0][n : n + 1] in ("", " ") and match[0][n - 1] != " "]
+        for size, end in sorted(ends, key=lambda e: (e[0] != _IBAN_LENGTHS.get(match[0][:2]), -e[0])):
+            if 15 <= size <= 34 and mod_97(text[start:end].replace(" ", "")) and _score(text, start, end, "iban", 0.8) >= LEAST_SCORE and free(start, end):
+                found = end
+                yield start, end
+                break
+        match = _IBAN.search(text, found or start + 1)
+
+
 def _score(text: str, start: int, end: int, kind: str, score: float) -> float:
     near = text[max(0, start - CONTEXT_CHARS) : start] + " " + text[end : end + CONTEXT_CHARS]
     return score + 0.4 * bool(_FOR[kind].search(near)) - 0.4 * bool(_AGAINST.search(near))
@@ -86,13 +114,10 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
     if "+" in text:
         spans += [("phone", *m.span()) for m in _PHONE.finditer(text) if 9 <= len(_DIGIT.findall(m[0])) <= 15]
     taken = [s[1:] for s in spans]
-    free = lambda m: not any(a < m.end() and m.start() < b for a, b in taken)
-    for m in _IBAN.finditer(text):
-        code = m[0].replace(" ", "")
-        if 15 <= len(code) <= 34 and mod_97(code) and _score(text, *m.span(), "iban", 0.8) >= LEAST_SCORE and free(m):
-            spans.append(("iban", *m.span()))
+    free = lambda start, end: not any(a < end and start < b for a, b in taken)
+    spans += [("iban", *s) for s in _ibans(text, free)]
     for m in _LOCAL_PHONE.finditer(text):
-        if _score(text, *m.span(), "local_phone", 0.3) >= LEAST_SCORE and free(m):
+        if _score(text, *m.span(), "local_phone", 0.3) >= LEAST_SCORE and free(*m.span()):
             spans.append(("local_phone", *m.span()))
     return spans
 

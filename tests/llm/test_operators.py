@@ -128,6 +128,20 @@ def test_personal_data_needs_valid_checksums():
     assert pii.find_spans(None) == pii.find_spans("") == []
 
 
+def test_account_numbers_next_to_codes_and_numbers():
+    # Made-up bank details around published example account numbers.
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    for text, expected in [
+        (f"IBAN {german} BIC COBADEFFXXX", [german]),
+        (f"IBAN {german} 2024 17", [german]),
+        (f"IBAN {german.replace(' ', '')} BIC COBADEFFXXX", [german.replace(" ", "")]),
+        (f"bank {german} {british} EUR", [german, british]),
+        (f"bank AB12 CODE {british}", [british]),
+        (f"IBAN {german[:-1]}1 BIC COBADEFFXXX", []),
+    ]:
+        assert [text[a:b] for k, a, b in pii.find_spans(text) if k == "iban"] == expected, text
+
+
 def test_secrets_by_pattern_and_entropy(spark):
     # Made-up credentials.
     text = "é api_key = 'abc123XYZ' token: ab1 AKIA" + "Q7" * 8 + " " + "0a1b" * 6 + " K9x2Lm4Qp8Rt6Vw1Zy3Nb5Hc7 gggggggggggggggggggggggg1 example-K9x2Lm4Qp8Rt6Vw1Zy3Nb5Hc7"
