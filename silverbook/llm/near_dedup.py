@@ -95,12 +95,21 @@ def _shared_grams(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _compared(group: pa.Table) -> pa.Table:
-    """Links of each text within a block or between two blocks, and the smallest text it is connected with there."""
+    """Links of each n-gram set within a block or between two blocks, and the smallest text it is connected with there.
+
+    A link counts once for each copy of the other set. Where rows repeat an id,
+    each set is paired with all their texts; the first text that has it is used.
+    """
     group = group.combine_chunks()
-    ids, block = group.column("id").to_numpy(), group.column("block").to_numpy()
     sets = [_gram_sets(b.column("text")) for b in slices(group.to_batches())]
     grams = np.concatenate([g for g, _ in sets])
     sizes = np.concatenate([np.diff(f) for _, f in sets])
+    named, sums = group.column("grams").to_numpy(), np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams))])
+    ends = np.cumsum(sizes)
+    own = np.flatnonzero(_signed(sums[ends] - sums[ends - sizes]) == named)
+    own = np.sort(own[np.unique(named[own], return_index=True)[1]])
+    grams, sizes = grams[np.repeat(np.isin(np.arange(len(sizes)), own), sizes)], sizes[own]
+    ids, block, copies, named = (group.column(c).to_numpy()[own] for c in ("id", "block", "copies", "grams"))
     shared = _shared_grams(grams, np.concatenate([[0], np.cumsum(sizes)]))
     linked = shared >= SIMILARITY * (sizes[:, None] + sizes[None, :] - shared) - 1e-3
     np.fill_diagonal(linked, False)
@@ -110,7 +119,7 @@ def _compared(group: pa.Table) -> pa.Table:
     while before is None or (root != before).any():
         before = root
         root = np.minimum(root, np.where(linked, root[None, :], np.iinfo(np.int64).max).min(axis=1))
-    return pa.table({"a": ids, "b": root, "links": linked.sum(axis=1).astype(np.int64)})
+    return pa.table({"a": ids, "b": root, "grams": named, "links": linked @ copies})
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -118,8 +127,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     Texts are linked when their sets of five-word n-grams have a Jaccard
     similarity of 0.8 or more; chains of links form a class, named by its
-    smallest id. ``n_links`` counts the other n-gram sets a text is linked to,
-    ``copies`` the rows with its own set. Case is ignored. A text of fewer
+    smallest id. ``n_links`` counts the other rows a text is linked to,
+    ``copies`` the rows with its own n-gram set, itself included. Case is ignored. A text of fewer
     than five words has one n-gram; null texts and texts without words are
     linked to nothing. Rows that repeat an id share a class. Comparing a group of many different
     near copies takes time with the square of its size, spread over tasks.
@@ -136,22 +145,23 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     members = components(banded.join(first, ["band", "hash"]).select(F.col("id").alias("a"), "b"))
 
     blocks = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = members.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    pairs = placed.select("root", "id", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    counted = members.join(sets.select("id", "grams", "copies"), "id")
+    placed = counted.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    pairs = placed.select("root", "id", "grams", "copies", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     bodies = chosen.dropna(subset=["doc_id"]).join(members.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
     compared = written(
         pairs.join(bodies.withColumnRenamed("doc_id", "id"), "id")
         .groupBy("root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-        .applyInArrow(_compared, "a long, b long, links long"),
+        .applyInArrow(_compared, "a long, b long, grams long, links long"),
         "compared",
     )
-    links = compared.groupBy("a").agg(F.sum("links").alias("links"))
+    links = compared.groupBy("grams").agg(F.sum("links").alias("links"))
     classes = components(compared.select("a", "b"))
     classed = (
         sets.select("grams", "copies", "id")
-        .join(links.withColumnRenamed("a", "id"), "id", "left")
+        .join(links, "grams", "left")
         .join(classes, "id", "left")
-        .select("grams", "copies", F.coalesce("root", "id").alias("root"), F.coalesce("links", F.lit(0)).alias("links"))
+        .select("grams", "copies", F.coalesce("root", "id").alias("root"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
     )
     known = signed.select("doc_id", "grams").join(classed, "grams").select("doc_id", "root", "links", "copies")
     wordless = chosen.where(~F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]")).select("doc_id", F.col("doc_id").alias("root"), F.lit(0).alias("links"), F.lit(1).alias("copies"))

@@ -74,6 +74,17 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert got == root
 
 
+def test_near_duplicate_links_count_rows(spark):
+    long, other = prose(1, 400), prose(2, 60)
+    near = long.replace(long.split()[200], "changed", 1)
+    rows = [(1, long), (2, long.upper()), (3, long.replace(" ", "\n")), (4, near), (4, near), (5, other), (6, other + " end"), (6, prose(3, 50)), (7, "")]
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in (t.lower().split() for _, t in rows)]
+    linked = lambda a, b: bool(a) and len(a & b) >= 0.8 * len(a | b)
+    expected = sorted((i, sum(linked(a, b) for b in sets) - bool(a)) for (i, _), a in zip(rows, sets))
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_links) for r in got) == expected
+
+
 @pytest.mark.parametrize("common", [200, 2])
 def test_repeats_match_a_scan_of_all_windows(docs, texts, monkeypatch, common):
     monkeypatch.setattr(repeats, "COMMON", common)
