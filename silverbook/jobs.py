@@ -385,6 +385,19 @@ def _releases(rows: DataFrame) -> list[int]:
     return sorted(r[0] for r in rows.select("release").distinct().collect())  # a handful of editions
 
 
+def silver_edition_archive(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Publish the six silver tables of every landed edition as a version of its own; read all of them back."""
+    from silverbook.plans.archive import EditionArchive
+
+    rows = _all_measure_rows(spark, data_dir)
+    scratch = scratch_folder(spark, "editions")
+    # Every edition reads its own part five times; the whole table is scanned once.
+    rows.write.partitionBy("release", "sheet_index").parquet(f"{scratch}/rows")
+    archive = EditionArchive(spark, store_root or f"{scratch}/tables", register=store_root is not None)
+    archive.load(_releases(rows), spark.read.schema(rows.schema).parquet(f"{scratch}/rows"))
+    return archive.tagged()
+
+
 def edition_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every published value that changed from one edition to the next."""
     from silverbook.plans import revisions
@@ -409,6 +422,14 @@ def release_upsert_facts(spark: SparkSession, data_dir: str, store_root: str | N
     return revisions.upsert_editions(store, rows, _releases(rows))
 
 
+def published_value_history(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Merge every announced delivery into the durable history of published values; return it."""
+    from silverbook.plans.value_history import take_in
+
+    sheet_rows, manifest = _tables(spark, data_dir)
+    return take_in(_store(spark, store_root, "value-history"), sheet_rows, manifest)
+
+
 def scd2_municipality_history(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Merge every edition's members, oldest first, into the durable history table."""
     from silverbook.plans import revisions

@@ -17,12 +17,17 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _VERSION_PREFIX = "v"
 _VERSION_DIGITS = 8
-_LOAD_PREFIX = "_LOAD-"
+_LOAD = "_LOAD"  # in a version folder: the load that it belongs to
+
+
+class OverlappingLoad(RuntimeError):
+    """Another load of the same namespace was committed while this one was running."""
 
 
 class TableStore:
@@ -55,8 +60,8 @@ class TableStore:
             child = status.getPath()
             base = child.getName()
             if status.isDirectory() and base.startswith(_VERSION_PREFIX) and base[1:].isdigit():
-                load = [f.getPath().getName() for f in fs.listStatus(child) if f.getPath().getName().startswith(_LOAD_PREFIX)]
-                done = fs.exists(child.suffix("/_SUCCESS")) if not load else self._exists(self._load_path(load[0]))
+                number, load = self._note(f"{child}/{_LOAD}").split(" ") if self._exists(f"{child}/{_LOAD}") else (None, "")
+                done = fs.exists(child.suffix("/_SUCCESS")) if number is None else self._note(self._commit_path(number)) == load
                 out.append((int(base[1:]), done))
         return sorted(out)
 
@@ -134,32 +139,73 @@ class TableStore:
 
         Each builder gets the tables written before it in this load. Until the
         last one is written, readers see every table as it was; then a single
-        marker file makes all new versions current. A load that fails leaves
-        the stored tables unchanged.
+        file makes all new versions current. A load that fails leaves the
+        stored tables unchanged, and its own files are removed.
+
+        Loads of a namespace are numbered. The commit file of a number can be
+        created once, so of two loads that ran at the same time the second
+        fails with ``OverlappingLoad``: what it had read may be outdated.
         """
-        marker, staged = f"{_LOAD_PREFIX}{uuid.uuid4().hex}", {}
-        for name, build in builders.items():
-            df = build({n: self.spark.read.schema(s).parquet(p) for n, (p, s) in staged.items()})
-            versions = self._versions(name)
-            path = self._version_path(name, versions[-1][0] + 1 if versions else 1)
-            self._touch(f"{path}/{marker}")  # before the data, so the version never counts on its own
-            df.write.mode("append").parquet(path)
-            staged[name] = (path, df.schema)
-        self._touch(self._load_path(marker))
+        number, load, staged = self._next_load(), uuid.uuid4().hex, {}
+        try:
+            for name, build in builders.items():
+                df = build({n: self.spark.read.schema(s).parquet(p) for n, (p, s) in staged.items()})
+                path = self._claimed_version(name, f"{number} {load}")
+                staged[name] = (path, df.schema)
+                df.write.mode("append").parquet(path)
+            if not self._write_note(self._commit_path(number), load):
+                raise OverlappingLoad(f"another load of {self.namespace} was committed since this one began; run it again")
+        except BaseException:
+            for path, _ in staged.values():
+                p, fs = self._hadoop(path)
+                fs.delete(p, True)
+            raise
         for name, (path, schema) in staged.items():
             self._schemas[path] = schema
             self._register(name, path, schema, None)
 
-    def _load_path(self, marker: str) -> str:
-        return f"{self.root}/{self.namespace}/_loads/{marker}"
+    def _commit_path(self, number: int | str) -> str:
+        return f"{self.root}/{self.namespace}/_loads/{number}"
+
+    def _next_load(self) -> int:
+        p, fs = self._hadoop(f"{self.root}/{self.namespace}/_loads")
+        names = [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+        return max((int(n) for n in names if n.isdigit()), default=0) + 1
+
+    def _claimed_version(self, name: str, note: str) -> str:
+        """A new version folder that no other load writes to."""
+        version = max((v for v, _ in self._versions(name)), default=0) + 1
+        while not self._write_note(f"{self._version_path(name, version)}/{_LOAD}", note):
+            version += 1
+        return self._version_path(name, version)
 
     def _exists(self, path: str) -> bool:
         p, fs = self._hadoop(path)
         return fs.exists(p)
 
-    def _touch(self, path: str) -> None:
+    def _write_note(self, path: str, text: str) -> bool:
+        """Create a small file; False if it exists."""
+        p, fs = self._hadoop(path)
+        try:
+            out = fs.create(p, False)
+        except Py4JJavaError:
+            if fs.exists(p):
+                return False
+            raise
+        out.writeUTF(text)
+        out.close()
+        return True
+
+    def _note(self, path: str) -> str:
+        """The text of a small file; empty if it is missing or still being written."""
         p, fs = self._hadoop(path)
-        fs.create(p).close()
+        if not fs.exists(p) or fs.getFileStatus(p).getLen() == 0:
+            return ""
+        source = fs.open(p)
+        try:
+            return source.readUTF()
+        finally:
+            source.close()
 
     def write_if_absent(self, df: DataFrame, name: str) -> bool:
         """Write ``df`` only when ``name`` has no committed version; True if written."""
