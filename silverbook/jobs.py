@@ -430,6 +430,22 @@ def published_value_history(spark: SparkSession, data_dir: str, store_root: str
     return take_in(_store(spark, store_root, "value-history"), sheet_rows, manifest)
 
 
+def renamed_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vanished and new municipalities of consecutive editions with an equal GDP history."""
+    from silverbook.plans import renames
+    from silverbook.sources.landed import counted_rows
+
+    return renames.renamed_municipalities(counted_rows(*_tables(spark, data_dir), sheets=[0]))
+
+
+def repaired_accounts_panel(spark: SparkSession, data_dir: str, workbook_edition: int = 2025, store_root: str | None = None) -> DataFrame:
+    """One row per municipality and year from the newest edition of either landing route, spellings joined."""
+    from silverbook.plans.panel import write_panel
+
+    store = _store(spark, store_root, "panel")
+    return write_panel(store, _all_measure_rows(spark, data_dir), _files(spark, data_dir), workbook_edition)
+
+
 def scd2_municipality_history(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Merge every edition's members, oldest first, into the durable history table."""
     from silverbook.plans import revisions

@@ -223,7 +223,7 @@ def member_intervals(members: DataFrame) -> DataFrame:
 
 _YEARS = ", ".join(DEFAULT_LAYOUT.year_cols)
 
-_VALUES = f"""
+EDITION_VALUES_SQL = f"""
 , member_rows AS (
     SELECT k.* FROM known k
     WHERE EXISTS (SELECT 1 FROM dim d WHERE d.release = k.release AND d.nome_municipio = k.nome AND d.uf_id = k.uf_id)
@@ -243,7 +243,7 @@ vals AS (
 )
 """
 
-EDITION_REVISION_DIFF_SQL = ALL_EDITIONS_PRELUDE + _VALUES + """
+EDITION_REVISION_DIFF_SQL = ALL_EDITIONS_PRELUDE + EDITION_VALUES_SQL + """
 SELECT c.name, c.sigla_uf, c.measure, c.ano, CAST(c.release AS INTEGER) AS edition,
        p.value AS previous_value, c.value AS current_value
 FROM vals c JOIN vals p ON p.name = c.name AND p.sigla_uf = c.sigla_uf AND p.measure = c.measure
@@ -251,7 +251,7 @@ FROM vals c JOIN vals p ON p.name = c.name AND p.sigla_uf = c.sigla_uf AND p.mea
 WHERE c.value <> p.value
 """
 
-REVISION_SUMMARY_BY_YEAR_SQL = ALL_EDITIONS_PRELUDE + _VALUES + """
+REVISION_SUMMARY_BY_YEAR_SQL = ALL_EDITIONS_PRELUDE + EDITION_VALUES_SQL + """
 SELECT CAST(c.release AS INTEGER) AS edition, c.measure, c.ano, count(*) AS compared,
        count(*) FILTER (WHERE c.value <> p.value) AS revised,
        avg(CASE WHEN p.value <> 0 THEN abs(c.value - p.value) / abs(p.value) END) AS mean_abs_rel
@@ -260,7 +260,7 @@ FROM vals c JOIN vals p ON p.name = c.name AND p.sigla_uf = c.sigla_uf AND p.mea
 GROUP BY c.release, c.measure, c.ano
 """
 
-RELEASE_UPSERT_FACTS_SQL = ALL_EDITIONS_PRELUDE + _VALUES + """
+RELEASE_UPSERT_FACTS_SQL = ALL_EDITIONS_PRELUDE + EDITION_VALUES_SQL + """
 , newest AS (SELECT name, sigla_uf, measure, ano, max(release) AS release FROM vcells GROUP BY ALL)
 SELECT c.name, c.sigla_uf, c.measure, c.ano,
        max(CASE WHEN c.texto = '...' THEN NULL ELSE CAST(c.texto AS DOUBLE) END) AS valor,
