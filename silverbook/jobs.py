@@ -551,10 +551,9 @@ def workbook_stream_ingest(spark: SparkSession, data_dir: str, work_root: str |
     from silverbook.streaming.workbooks import current_silver, workbook_stream
 
     root = work_root or scratch_folder(spark, "stream-workbooks")
-    store = TableStore(spark, f"{root}/tables")
-    query = workbook_stream(_stream_of(spark, data_dir, "workbook_files"), f"{root}/staging", store, f"{root}/checkpoint")
+    query = workbook_stream(_stream_of(spark, data_dir, "workbook_files"), f"{root}/tables", f"{root}/checkpoint")
     query.awaitTermination()
-    return current_silver(store).tagged()
+    return current_silver(spark, f"{root}/tables").tagged()
 
 
 # -- estimates, samples and models -------------------------------------------------------

@@ -224,21 +224,30 @@ def load_silver_from_workbooks(
     store: TableStore,
     layout: Layout = DEFAULT_LAYOUT,
 ) -> SilverTables:
-    """The whole job from raw workbooks: validate, stage bronze, write the six tables.
-
-    The files are decoded once; the decoded records are checkpointed so the
-    layout report and the three bronze tables reuse them without decoding
-    again, and a lost executor does not force a re-decode. Rejected files
-    go to the ``quarantine_workbooks`` table with their reason; accepted
-    rows are staged in one write as the ``bronze`` table, one partition
-    folder per measure, before the load.
+    """The whole job from raw workbooks: decode, validate, write the six tables.
+
+    The files are decoded once and written once, as the table
+    ``staged_workbooks``: one partition for the rows of each measure and one for
+    the facts about the files. The layout report and all three measures read
+    their own partition of it. Rejected files go to the ``quarantine_workbooks``
+    table with their reason, and their staged rows are left out of the load. In
+    the catalog, ``bronze`` is a view of the accepted rows.
     """
     from silverbook.sources import workbooks as wb
 
-    decoded = wb.decode_workbooks(files, layout).checkpoint(eager=True)
-    report = wb.layout_report(decoded, layout)
     store.create_namespace()
+    store.replace(wb.in_parts(wb.decode_workbooks(files, layout), layout), "staged_workbooks", partition_by="part")
+    staged = store.read("staged_workbooks")
+    report = wb.layout_report(staged.where(F.col("part") == wb.RECORD_FILE), layout)
     store.replace(report.where(~F.col("accepted")), "quarantine_workbooks")
-    store.replace(wb.bronze_rows(decoded, layout), "bronze", partition_by="measure")
-    bronze = wb.bronze_by_measure(store.read("bronze"), layout)
+    if store.register:
+        columns = ", ".join(f"get(cells, {i}) AS {c}" for i, c in enumerate((layout.label_col, *layout.year_cols)))
+        measures = ", ".join(f"'{m}'" for m in layout.measures)
+        spark.sql(
+            f"CREATE OR REPLACE VIEW `{store.namespace}`.bronze AS SELECT part AS measure, path, row_no, {columns} "
+            f"FROM `{store.namespace}`.staged_workbooks s LEFT ANTI JOIN `{store.namespace}`.quarantine_workbooks q ON s.path = q.path "
+            f"WHERE part IN ({measures})"
+        )
+    accepted = report.where("accepted").select("path")
+    bronze = {m: wb.named_rows(staged.where(F.col("part") == m), layout).join(accepted, "path", "left_semi") for m in layout.measures}
     return load_silver(spark, store, bronze, layout)

@@ -83,14 +83,34 @@ def test_workbook_stream_equals_batch_load(spark, mid_dir):
 
     files = read_table(spark, mid_dir, "workbook_files")
     src, work = tempfile.mkdtemp(), tempfile.mkdtemp()
-    store = TableStore(spark, os.path.join(work, "tables"), register=False)
     n = files.count()
     _split(files, src, "w", list(range(n - 1)), "modification_time", of=n)
     stream = table_stream(spark, src, "w_*.parquet", files.schema, 1)
-    workbook_stream(stream, f"{work}/staging", store, f"{work}/ck").awaitTermination()
+    workbook_stream(stream, f"{work}/tables", f"{work}/ck").awaitTermination()
     _split(files, src, "w", [n - 1], "modification_time", of=n)
     stream = table_stream(spark, src, "w_*.parquet", files.schema, 1)
-    workbook_stream(stream, f"{work}/staging", store, f"{work}/ck").awaitTermination()
-    streamed = rows_of(current_silver(store).tagged())
+    workbook_stream(stream, f"{work}/tables", f"{work}/ck").awaitTermination()
+    streamed = rows_of(current_silver(spark, f"{work}/tables").tagged())
     batch = rows_of(jobs.silver_load_from_workbooks(spark, mid_dir))
     assert same_rows(streamed, batch)
+
+
+def test_rows_wait_for_their_municipality(spark, tmp_path):
+    """Tax rows that arrive before the GDP sheet become facts later, and a batch can be replayed."""
+    from silverbook.streaming.workbooks import current_silver, ingest_batch
+    from tests.xlsx_writer import build_xlsx, measure_sheet
+
+    def book(gdp, tax):
+        sheets = [measure_sheet(t, [[None, "2002"], *rows]) for t, rows in (("a", gdp), ("b", tax), ("c", []))]
+        return bytearray(build_xlsx(sheets))
+
+    books = [book([["Beta (SP)", "1"]], [["Alfa (SP)", "2"], ["Gama (ZZ)", "x"]]), book([["Alfa (SP)", "3"]], [["Alfa (SP)", "4"], ["Beta (SP)", "..."]])]
+    for n in (0, 1, 1):
+        ingest_batch(spark, spark.createDataFrame([(f"{n}.xlsx", books[n])], "path string, content binary"), n, str(tmp_path))
+        tables = current_silver(spark, str(tmp_path))
+        if n == 0:
+            assert rows_of(tables.dim_municipio) == [(1, "Beta", 26)]
+            assert rows_of(tables.facts["imp"]) == []
+    assert sorted(rows_of(tables.dim_municipio)) == [(1, "Alfa", 26), (2, "Beta", 26)]
+    assert sorted(rows_of(tables.facts["pib"])) == [(1, 1, 3.0), (2, 1, 1.0)]
+    assert sorted(rows_of(tables.facts["imp"]), key=str) == [(1, 1, 2.0), (1, 1, 4.0), (2, 1, None)]
