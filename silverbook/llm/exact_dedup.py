@@ -25,14 +25,6 @@ SALTS = 32
 _SLOT = f"pmod(xxhash64(key.chars, key.prefix), {SIEVE_WORDS * 64})"
 _WORD, _BIT = f"{_SLOT} div 64", f"int({_SLOT} % 64)"
 
-COPY_GROUPS_SQL = r"""
-SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
-       doc_id = min(doc_id) OVER same AS kept, text_sha256
-FROM (SELECT doc_id, sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) AS text_sha256
-      FROM documents)
-WINDOW same AS (PARTITION BY text_sha256)
-"""
-
 
 def normalised(text: Column) -> Column:
     """The text with every run of white space replaced by one space; null is empty."""
@@ -46,8 +38,9 @@ def copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", dig
     id of a group stays. ``text_sha256`` is null where length and prefix
     already show that a text is unique, unless ``digest_all`` asks for it
     everywhere. Null texts count as empty and equal each other. Rows that
-    repeat an id each count in ``group_size`` and share one decision. An empty
-    table gives an empty result.
+    repeat an id each count in ``group_size``, and equal texts of one id share
+    one decision. A null id comes after all others. An empty table gives an
+    empty result.
     """
     keyed = docs.select(F.col(doc_id).alias("doc_id"), normalised(F.col(text)).alias("body")).select(
         "doc_id",
@@ -73,7 +66,7 @@ def copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", dig
         "doc_id",
         F.coalesce("first_id", "doc_id").alias("keep_id"),
         F.coalesce("copies", F.lit(1)).cast("long").alias("group_size"),
-        F.coalesce(F.col("first_id") == F.col("doc_id"), F.lit(True)).alias("kept"),
+        (F.col("copies").isNull() | F.col("first_id").eqNullSafe(F.col("doc_id"))).alias("kept"),
         "text_sha256",
     )
 
@@ -81,14 +74,19 @@ def copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", dig
 def without_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns.
 
-    Rows repeated with the same id and text are reduced to one.
+    Of equal texts one row stays, also where rows repeat an id. Different texts
+    that share an id are judged each on their own.
     """
-    dropped = copy_groups(docs).where("NOT kept").select("doc_id").distinct()
-    left = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    return left.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(
-        left.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
-    )
+    dropped = copy_groups(docs).where("NOT kept").select(F.col("doc_id").alias("of"), "text_sha256").distinct()
+    digest = F.sha2(normalised(docs["text"]), 256)
+    # Not an equality, so that only texts whose id has a dropped text are hashed.
+    same = F.array_contains(F.array(dropped["text_sha256"]), digest)
+    left = docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["of"]) & same, "left_anti")
+    repeated = docs.groupBy(F.col("doc_id").alias("of")).count().where("count > 1").select("of")
+    once = left["doc_id"].eqNullSafe(repeated["of"])
+    body = "_" * (1 + max(map(len, docs.columns)))  # clashes with no other column
+    reduced = left.join(repeated, once, "left_semi").withColumn(body, normalised(F.col("text"))).dropDuplicates(["doc_id", body])
+    return left.join(repeated, once, "left_anti").unionByName(reduced.drop(body))
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -171,9 +171,18 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without those that have a near duplicate with a smaller id, with all their columns."""
-    dropped = near_duplicates(docs).where("class_id < doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of each class of near duplicates, with all its columns: the one with the smallest id.
+
+    Different texts that share an id are judged each on their own; rows that
+    repeat both id and text stay or go together. A null id comes after all others.
+    """
+    row = F.xxhash64("doc_id", "text")
+    keyed = docs.select(row.alias("row"), "doc_id", "text")
+    classes = near_duplicates(keyed.select("row", "text"), doc_id="row").select(F.col("doc_id").alias("row"), "class_id").distinct()
+    members = written(keyed.select("row", "doc_id").distinct().join(classes, "row"), "near-classes")
+    first = members.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")).alias("first"))
+    dropped = members.join(first.select("first.row"), "row", "left_anti").select(F.col("row").alias("near_copy"))
+    return docs.join(dropped, F.xxhash64(docs["doc_id"], docs["text"]) == dropped["near_copy"], "left_anti")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 A document of n tokens is cut into as many full sequences as fit and, for the
 rest, one piece for each bit of its binary length. Every piece is a sequence
 of its own: none crosses documents and none needs padding. Batches are built
-from the pieces of one length, so ``write_by_length`` stores each length in a
+from the pieces of one length, so ``written_by_length`` stores each length in a
 folder of its own.
 """
 
@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from silverbook.llm.storage import written
 from silverbook.llm.wordhash import slices
 from silverbook.session import ship_package
 from silverbook.sources.landed import read_table
@@ -48,21 +49,28 @@ class WordEncoder:
 
     The tokenizer never merges across a single space between two other
     characters, and the space belongs to the word behind it. Words repeat, so
-    their ids are remembered, as little-endian 32-bit integers. Strings of
-    special tokens are ordinary text.
+    their ids are remembered, as little-endian 32-bit integers. The string of a
+    special token is that token's single id.
     """
 
     def __init__(self, content: str):
         import tiktoken
 
         parsed, letters = json.loads(content), _byte_letters()
-        special = {t["content"] for t in parsed.get("added_tokens", [])}
+        special = {t["content"]: array("I", [t["id"]]).tobytes() for t in parsed.get("added_tokens", [])}
         ranks = {bytes(letters[c] for c in piece): i for piece, i in parsed["model"]["vocab"].items() if piece not in special}
         self._ids = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self._known: dict[str, bytes] = {}
+        self._special = special
+        self._cut = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``; those of an empty text are none."""
+        if self._cut is None or not self._cut.search(text):
+            return self._plain(text)
+        return b"".join(self._special.get(part) or self._plain(part) for part in self._cut.split(text))
+
+    def _plain(self, text: str) -> bytes:
         first, *words = _EVEN_SPACE.split(text) if _UNEVEN_SPACE.search(text) else text.split(" ")
         known, ids = self._known, self._ids
         found = [array("I", ids(first)).tobytes()]
@@ -121,9 +129,9 @@ def packed(docs: DataFrame, tokenizer_json: str, doc_id: str = "doc_id", text: s
     )
 
 
-def write_by_length(pieces: DataFrame, path: str) -> None:
-    """Store the sequences so that each length, a power of two, is a folder of its own."""
-    pieces.write.partitionBy("length").parquet(path)
+def written_by_length(pieces: DataFrame) -> DataFrame:
+    """Write the sequences so that each length, a power of two, is a folder of its own; read them back."""
+    return written(pieces, "sequences", partition_by="length").select(pieces.columns)
 
 
 def default_tokenizer() -> str:
@@ -132,13 +140,8 @@ def default_tokenizer() -> str:
         return f.read()
 
 
-def packed_pieces(docs: DataFrame) -> DataFrame:
-    """The pieces of ``docs`` with a checksum in place of the ids."""
-    return packed(docs, default_tokenizer()).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
-    )
-
-
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training sequences of all ``documents``: where each piece begins, how long it is, and a checksum of its ids."""
-    return packed_pieces(read_table(spark, data_dir, "documents"))
+    return packed(read_table(spark, data_dir, "documents"), default_tokenizer()).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )

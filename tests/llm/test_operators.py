@@ -233,6 +233,6 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert exact_dedup.copy_groups(docs).count() == near_dedup.near_duplicates(docs).count() == repeats.repeated_passages(docs).count() == 0
-    assert packing.packed_pieces(docs).count() == secrets.secret_spans(docs).count() == pii.personal_data(docs).count() == 0
+    assert packing.packed(docs, packing.default_tokenizer()).count() == secrets.secret_spans(docs).count() == pii.personal_data(docs).count() == 0
     assert language_model.language_scores(docs, docs).count() == quality.selected(docs, labels).count() == 0
     assert decontamination.benchmark_overlaps(docs, docs.withColumnRenamed("doc_id", "item_id")).count() == 0
