@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from silverbook.llm.decontamination import without_benchmark
 from silverbook.llm.exact_dedup import without_copies
 from silverbook.llm.near_dedup import one_of_each
-from silverbook.llm.packing import packed_pieces
+from silverbook.llm.packing import default_tokenizer, packed, written_by_length
 from silverbook.llm.quality import clean_documents
 from silverbook.llm.storage import written
 from silverbook.sources.landed import read_table
@@ -38,8 +38,8 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Training sequences of the documents that are left."""
-    return packed_pieces(docs)
+    """Training sequences of the documents that are left, as token ids."""
+    return packed(docs, default_tokenizer())
 
 
 STAGES = [
@@ -52,8 +52,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``."""
+    """Apply all stages to ``documents``; the sequences are stored by length."""
     docs = read_table(spark, data_dir, "documents")
-    for name, stage in STAGES:
+    *earlier, (_, last) = STAGES
+    for name, stage in earlier:
         docs = written(stage(spark, docs, data_dir), name.replace(" ", "-"))
-    return docs
+    return written_by_length(last(spark, docs, data_dir))
