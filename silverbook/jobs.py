@@ -566,6 +566,16 @@ suppressed_cell_interpolation = _on_edition("modeling", "suppressed_cell_interpo
 outlier_cells = _on_edition("modeling", "outlier_cells")
 pib_trend_forecast = _on_edition("modeling", "pib_trend_forecast")
 growth_profile_clusters = _on_edition("modeling", "growth_profile_clusters")
+gdp_structural_breaks = _on_edition("breaks", "gdp_structural_breaks")
+peer_municipalities = _on_edition("peers", "peer_municipalities")
+
+
+def balanced_accounts(spark: SparkSession, data_dir: str, release: int = LATEST_EDITION, store_root: str | None = None) -> DataFrame:
+    """Municipal accounts of one edition that add up to the state subtotals; state-years that can't are listed apart."""
+    from silverbook.plans import balancing
+
+    rows = measure_rows(spark, data_dir, release)
+    return balancing.balanced_accounts(_store(spark, store_root, "balanced"), rows, silver_of_edition(spark, data_dir, release).dim_municipio)
 
 
 def distinct_municipalities_approx(spark: SparkSession, data_dir: str) -> DataFrame:
