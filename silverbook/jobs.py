@@ -8,6 +8,8 @@ the session's shared checkpoint folder, so repeated runs never collide.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -261,7 +263,6 @@ state_year_totals = _on_edition("analytics", "state_year_totals")
 national_year_totals = _on_edition("analytics", "national_year_totals")
 municipality_state_share = _on_edition("analytics", "municipality_state_share")
 municipality_rank_in_state = _on_edition("analytics", "municipality_rank_in_state")
-top_municipalities_by_state = _on_edition("analytics", "top_municipalities_by_state")
 pib_yoy_growth = _on_edition("analytics", "pib_yoy_growth")
 pib_cagr = _on_edition("analytics", "pib_cagr")
 tax_share_of_pib = _on_edition("analytics", "tax_share_of_pib")
@@ -269,6 +270,27 @@ concentration_hhi_by_state_year = _on_edition("analytics", "concentration_hhi_by
 gini_by_state_year = _on_edition("analytics", "gini_by_state_year")
 
 
+def _of_years(first: int, last: int) -> Layout:
+    """The layout with fewer years, so that a scan reads only their columns."""
+    return replace(DEFAULT_LAYOUT, first_year=first, last_year=last)
+
+
+def top_municipalities_by_state(spark: SparkSession, data_dir: str, release: int = LATEST_EDITION, year: int = 2022) -> DataFrame:
+    """The ten largest municipal economies of each state in one year, ties kept."""
+    from silverbook.plans import analytics
+
+    layout = _of_years(year, year)
+    return analytics.top_municipalities_by_state(silver_of_edition(spark, data_dir, release, layout), year, layout=layout)
+
+
+def pib_trend_forecast(spark: SparkSession, data_dir: str, release: int = LATEST_EDITION, first: int = 2015, last: int = 2022) -> DataFrame:
+    """Log-linear GDP trend per municipality over some years, and its forecast for 2023."""
+    from silverbook.plans import modeling
+
+    layout = _of_years(first, last)
+    return modeling.pib_trend_forecast(silver_of_edition(spark, data_dir, release, layout), first, last, layout=layout)
+
+
 # -- quality reports -------------------------------------------------------------------
 
 
@@ -564,7 +586,6 @@ heavy_municipalities_approx = _on_edition("estimates", "heavy_municipalities_app
 stratified_municipality_sample = _on_edition("estimates", "stratified_municipality_sample", "stratified_sample")
 suppressed_cell_interpolation = _on_edition("modeling", "suppressed_cell_interpolation")
 outlier_cells = _on_edition("modeling", "outlier_cells")
-pib_trend_forecast = _on_edition("modeling", "pib_trend_forecast")
 growth_profile_clusters = _on_edition("modeling", "growth_profile_clusters")
 gdp_structural_breaks = _on_edition("breaks", "gdp_structural_breaks")
 peer_municipalities = _on_edition("peers", "peer_municipalities")

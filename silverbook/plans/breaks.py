@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from silverbook.layout import DEFAULT_LAYOUT, Layout
-from silverbook.plans.analytics import yearly_pib
+from silverbook.plans.modeling import best_yearly_pib
 from silverbook.plans.silver import SilverTables
 
 LEAST_POINTS = 4  # in a run
@@ -92,5 +92,9 @@ def trend_runs(yearly: DataFrame, most_years: int) -> DataFrame:
 
 
 def gdp_structural_breaks(tables: SilverTables, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-    """Runs of steady GDP growth of every municipality, with the growth rate of each."""
-    return trend_runs(yearly_pib(tables, layout), len(layout.years))
+    """Runs of steady GDP growth of every municipality, with the growth rate of each.
+
+    Of repeated values of a year, the greatest counts.
+    """
+    yearly = best_yearly_pib(tables, layout).withColumn("ano", (F.col("ano_id") + layout.first_year - 1).cast("int"))
+    return trend_runs(yearly, len(layout.years))

@@ -12,30 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from silverbook.functions.columns import number_or_null
 from silverbook.layout import DEFAULT_LAYOUT, Layout
-from silverbook.operators.dimensions import dim_uf, member_rows
 from silverbook.plans.edition_sql import ALL_EDITIONS_PRELUDE
-from silverbook.plans.revisions import EDITION_VALUES_SQL
+from silverbook.plans.revisions import EDITION_VALUES_SQL, edition_series
 
 LEAST_EQUAL = 5  # years with the same value
 _COUNTERS = 1 << 16  # hashed counters of how common a pair is
 
 
-def edition_series(rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-    """``release, name, sigla_uf, series``: each member's greatest number of every year, NULL without one."""
-    members = member_rows(rows.where(F.col("sheet_index") == 0), dim_uf(rows.sparkSession, layout), layout.label_col)
-    greatest = members.groupBy("release", F.col("nome_municipio").alias("name"), "sigla_uf").agg(*(F.max(number_or_null(c)).alias(c) for c in layout.year_cols))
-    return greatest.select("release", "name", "sigla_uf", F.array(*layout.year_cols).alias("series"))
-
-
 def renamed_municipalities(rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Pairs of a vanished and a new member of one state with the same value in ``LEAST_EQUAL`` years or more.
 
     Returns ``edition, sigla_uf, previous_name, name, equal_years, compared_years``,
     where ``edition`` is the first one with the new name.
     """
-    editions = edition_series(rows, layout).groupBy("name", "sigla_uf").agg(F.collect_list(F.struct("release", "series")).alias("held"))
+    editions = edition_series(rows.where(F.col("sheet_index") == 0), layout).groupBy("name", "sigla_uf").agg(F.collect_list(F.struct("release", "series")).alias("held"))
 
     def without_neighbour(step: int) -> F.Column:
         return F.filter("held", lambda e: ~F.exists("held", lambda o: o["release"] == e["release"] + step))

@@ -13,11 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from silverbook.functions.columns import cell_kind, number_or_null, strict_double
 from silverbook.layout import DEFAULT_LAYOUT, Layout
+from silverbook.operators.dimensions import dim_uf, member_rows
 from silverbook.operators.reshape import unpivot_years
 from silverbook.plans.edition_sql import ALL_EDITIONS_PRELUDE
 from silverbook.plans.quality import classify_rows
@@ -42,36 +43,47 @@ def member_cells(rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     return long.select("release", "name", "sigla_uf", "measure", year.alias("ano"), "texto")
 
 
-def edition_values(rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-    """Per key and edition, the greatest numeric cell (suppressed cells are not values)."""
-    cells = member_cells(rows, layout).withColumn("v", number_or_null("texto"))
-    return cells.groupBy("release", *KEY).agg(F.max("v").alias("value")).where(F.col("value").isNotNull())
+def edition_series(rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """``release, name, sigla_uf, sheet_index, series``: the greatest number of each year, NULL without one.
 
+    One row for each municipality and sheet of an edition. Suppressed cells are
+    not values.
+    """
+    known = member_rows(rows, dim_uf(rows.sparkSession, layout), layout.label_col)
+    greatest = known.groupBy("release", F.col("nome_municipio").alias("name"), "sigla_uf", "sheet_index").agg(
+        *(F.max(number_or_null(c)).alias(c) for c in layout.year_cols)
+    )
+    return greatest.select("release", "name", "sigla_uf", "sheet_index", F.array(*layout.year_cols).alias("series"))
 
-def consecutive_pairs(vals: DataFrame) -> DataFrame:
-    """Per key, each edition's value next to the previous edition's: ``KEY, release, prev, value``.
 
-    Values are gathered per key (at most one per edition, so the group size
-    is bounded by the number of editions) and paired inside the group,
-    which replaces a self-join of the whole value table with one shuffle.
+def consecutive_pairs(rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Each edition's value next to the previous edition's: ``KEY, release, prev, value``.
+
+    All series of a municipality meet in one small group (one for each sheet and
+    edition), which tells as well whether it is a member: an edition's members
+    come from its first sheet. Years are unfolded last, so only whole series are
+    shuffled.
     """
-    history = vals.groupBy(*KEY).agg(F.array_sort(F.collect_list(F.struct("release", "value"))).alias("h"))
-    pairs = F.filter(
-        F.arrays_zip(F.slice("h", 1, F.size("h") - 1).alias("a"), F.slice("h", 2, F.size("h") - 1).alias("b")),
-        lambda p: p["b"]["release"] == p["a"]["release"] + 1,
-    )
-    exploded = history.where(F.size("h") >= 2).select(*KEY, F.explode(pairs).alias("p"))
-    return exploded.select(
-        *KEY,
-        F.col("p.b.release").alias("release"),
-        F.col("p.a.value").alias("prev"),
-        F.col("p.b.value").alias("value"),
+    held = edition_series(rows, layout).groupBy("name", "sigla_uf").agg(F.collect_list(F.struct("release", "sheet_index", "series")).alias("held"))
+
+    def is_member(release: Column) -> Column:
+        return F.exists("held", lambda m: (m["release"] == release) & (m["sheet_index"] == 0))
+
+    def with_previous(e: Column) -> Column:
+        before = F.filter("held", lambda o: (o["release"] == e["release"] - 1) & (o["sheet_index"] == e["sheet_index"]) & is_member(o["release"]))
+        return F.struct(e["release"].alias("release"), e["sheet_index"].alias("sheet_index"), F.get(before, 0)["series"].alias("prev"), e["series"].alias("value"))
+
+    pairs = held.select("name", "sigla_uf", F.inline(F.transform(F.filter("held", lambda e: is_member(e["release"])), with_previous)))
+    years = pairs.where(F.col("prev").isNotNull()).select("*", F.posexplode(F.arrays_zip("prev", "value")).alias("place", "both"))
+    measure = F.element_at(F.array(*[F.lit(m) for m in layout.measures]), F.col("sheet_index") + 1)
+    return years.where(F.col("both.prev").isNotNull() & F.col("both.value").isNotNull()).select(
+        "name", "sigla_uf", measure.alias("measure"), (F.col("place") + layout.first_year).alias("ano"), "release", "both.prev", "both.value"
     )
 
 
 def edition_revision_diff(rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Every value that changed from one edition to the next."""
-    both = consecutive_pairs(edition_values(rows, layout))
+    both = consecutive_pairs(rows, layout)
     return both.where(F.col("value") != F.col("prev")).select(
         *KEY, F.col("release").alias("edition"), F.col("prev").alias("previous_value"), F.col("value").alias("current_value")
     )
@@ -79,7 +91,7 @@ def edition_revision_diff(rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> D
 
 def revision_summary_by_year(rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Per edition, measure and year: keys compared, keys revised and mean relative change."""
-    both = consecutive_pairs(edition_values(rows, layout))
+    both = consecutive_pairs(rows, layout)
     rel = F.when(F.col("prev") != 0, F.abs(F.col("value") - F.col("prev")) / F.abs(F.col("prev")))
     return both.groupBy(F.col("release").alias("edition"), "measure", "ano").agg(
         F.count("*").alias("compared"),
@@ -94,65 +106,35 @@ UPSERT_TABLE = "current_facts"
 
 
 def merge_edition(current: DataFrame | None, cells: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-    """The current fact table after applying the member cells of one edition.
+    """The current fact table after applying the member cells of one or more editions.
 
-    For every key the edition publishes, its value replaces the held one
-    unless a later edition already holds the key; other keys stay. Held
-    rows and new cells meet in one aggregation by key (one shuffle). Junk
-    texts are counted rather than parsed, and fail the job only for keys
-    the new edition wins, so superseded cells are never parsed.
+    For every key the cells publish, the newest edition's value replaces the
+    held one unless a later edition already holds the key; other keys stay.
+    Held rows and new cells meet in one aggregation by key (one shuffle). Text
+    that is no number is carried along and fails the job only where it wins, so
+    superseded cells are never parsed.
     """
-    kind = cell_kind("texto", layout.suppressed)
-    new = cells.select(
-        *KEY,
-        F.lit(None).cast("double").alias("h_valor"),
-        F.lit(None).cast("int").alias("h_edition"),
-        number_or_null("texto").alias("n_valor"),
-        (kind == "junk").cast("long").alias("n_junk"),
-        F.when(kind == "junk", F.col("texto")).alias("n_text"),
-        F.col("release").cast("int").alias("n_edition"),
-    )
-    parts = [new]
+    junk = F.when(cell_kind("texto", layout.suppressed) == "junk", F.col("texto"))
+    # The greatest entry wins: newest edition, new before held, then unreadable text, then the greatest number.
+    both = cells.select(*KEY, _entry(F.col("release"), F.lit(True), junk, number_or_null("texto")))
     if current is not None:
-        parts.append(
-            current.select(
-                *KEY,
-                F.col("valor").alias("h_valor"),
-                F.col("edition").cast("int").alias("h_edition"),
-                F.lit(None).cast("double").alias("n_valor"),
-                F.lit(0).cast("long").alias("n_junk"),
-                F.lit(None).cast("string").alias("n_text"),
-                F.lit(None).cast("int").alias("n_edition"),
-            )
-        )
-    both = parts[0] if len(parts) == 1 else parts[1].unionByName(parts[0])
-    agg = both.groupBy(*KEY).agg(
-        F.max("h_valor").alias("h_valor"),
-        F.max("h_edition").alias("h_edition"),
-        F.max("n_valor").alias("n_valor"),
-        F.sum("n_junk").alias("n_junk"),
-        F.max("n_text").alias("n_text"),
-        F.max("n_edition").alias("n_edition"),
-    )
-    wins = F.col("n_edition").isNotNull() & (F.col("h_edition").isNull() | (F.col("n_edition") >= F.col("h_edition")))
-    failed = F.raise_error(F.concat(F.lit("unparsable cell text: "), F.col("n_text"))).cast("double")
-    valor = F.when(wins, F.when(F.col("n_junk") > 0, failed).otherwise(F.col("n_valor"))).otherwise(F.col("h_valor"))
-    edition = F.when(wins, F.col("n_edition")).otherwise(F.col("h_edition"))
-    return agg.select(*KEY, valor.alias("valor"), edition.alias("edition"))
+        both = both.unionByName(current.select(*KEY, _entry(F.col("edition"), F.lit(False), F.lit(None), F.col("valor"))))
+    won = both.groupBy(*KEY).agg(F.max("entry").alias("entry"))
+    failed = F.raise_error(F.concat(F.lit("unparsable cell text: "), F.col("entry.junk"))).cast("double")
+    return won.select(*KEY, F.when(F.col("entry.junk").isNotNull(), failed).otherwise(F.col("entry.valor")).alias("valor"), "entry.edition")
+
+
+def _entry(edition: Column, new: Column, junk: Column, valor: Column) -> Column:
+    return F.struct(edition.cast("int").alias("edition"), new.alias("new"), junk.cast("string").alias("junk"), valor.alias("valor")).alias("entry")
 
 
 def upsert_editions(
     store: TableStore, rows: DataFrame, releases: Iterable[int], layout: Layout = DEFAULT_LAYOUT
 ) -> DataFrame:
-    """Merge editions into the durable current-facts table; return it.
-
-    Only the newest of the given editions counts for a key, so they are merged
-    in one pass, and text that a later edition replaces is never parsed.
-    """
+    """Merge editions into the durable current-facts table in one pass; return it."""
     cells = member_cells(rows, layout).where(F.col("release").isin(list(releases)))
-    newest = cells.groupBy(*KEY).agg(F.max("release").alias("release"))
     current = store.read(UPSERT_TABLE) if store.exists(UPSERT_TABLE) else None
-    store.replace(merge_edition(current, cells.join(newest, [*KEY, "release"], "left_semi"), layout), UPSERT_TABLE)
+    store.replace(merge_edition(current, cells, layout), UPSERT_TABLE)
     return store.read(UPSERT_TABLE)
 
 

@@ -56,10 +56,13 @@ def test_breaks_are_the_best_of_all_splits(spark):
 def test_breaks_of_an_edition(spark, mid_dir):
     got = rows_of(jobs.gdp_structural_breaks(spark, mid_dir))
     values: dict[int, dict[int, float]] = {}
+    repeated = set()
     for m, year_id, x in rows_of(jobs.fact_pib(spark, mid_dir)):
         if x is not None and x > 0:
+            if values.get(m, {}).get(2001 + year_id, x) != x:
+                repeated.add(m)
             values.setdefault(m, {})[2001 + year_id] = max(x, values.get(m, {}).get(2001 + year_id, x))
-    some = sorted(values)[::60]
+    some = {*sorted(values)[::60], *repeated}
     expected = [(m, *run) for m in some for run in best_split([(y, math.log(x)) for y, x in sorted(values[m].items())])]
     assert same_rows([r for r in got if r[0] in some], expected, digits=7)
 
