@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from silverbook.layout import DEFAULT_LAYOUT, Layout
 from silverbook.plans.modeling import best_yearly_pib
 from silverbook.plans.silver import SilverTables
+from silverbook.session import task_count
 
 LEAST_POINTS = 4  # in a run
 PENALTY = 0.05
@@ -36,7 +37,8 @@ def trend_runs(yearly: DataFrame, most_years: int) -> DataFrame:
     equal costs, the one with fewer runs counts, then the one whose first
     different break is earlier.
     """
-    points = yearly.where(F.col("x") > 0).groupBy("municipio_id").agg(F.array_sort(F.collect_list(F.struct("ano", F.log("x").alias("y")))).alias("p"))
+    dealt = yearly.where(F.col("x") > 0).repartition(task_count(yearly.sparkSession), "municipio_id")
+    points = dealt.groupBy("municipio_id").agg(F.array_sort(F.collect_list(F.struct("ano", F.log("x").alias("y")))).alias("p"))
     points = points.withColumn("n", F.size("p")).where(F.col("n") >= LEAST_POINTS)
 
     # Years and logs count from the first point, so that sums lose no digits.

@@ -20,6 +20,7 @@ from silverbook.functions.columns import cell_kind, number_or_null
 from silverbook.layout import DEFAULT_LAYOUT, Layout
 from silverbook.operators.dimensions import dim_uf, lookup_state_key, split_label
 from silverbook.operators.reshape import municipality_rows
+from silverbook.session import task_count
 from silverbook.sources.landed import distinct_deliveries
 from silverbook.sources.sinks import TableStore
 
@@ -64,6 +65,7 @@ def value_spans(member_rows: DataFrame, spans: DataFrame, layout: Layout = DEFAU
         .groupBy(*MEMBER, "sheet_index", "release", "since", "until")
         .agg(*(F.max(_cell(c, layout)).alias(c) for c in layout.year_cols))
         .select(*MEMBER, F.struct("sheet_index", "release", "since", "until", F.array(*layout.year_cols).alias("cells")).alias("entry"))
+        .repartition(task_count(member_rows.sparkSession), *MEMBER)
         .groupBy(*MEMBER)
         .agg(F.collect_list("entry").alias("entries"))
     )

@@ -42,6 +42,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def task_count(spark: SparkSession) -> int:
+    """Tasks for a step whose work is large for its bytes, so that small partitions aren't merged before it."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def build_session(
     master: str = "local[*]", app_name: str = "silverbook", conf: dict[str, str] | None = None
 ) -> SparkSession:
