@@ -113,11 +113,15 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
             spans.append(("card", *m.span()))
     if "+" in text:
         spans += [("phone", *m.span()) for m in _PHONE.finditer(text) if 9 <= len(_DIGIT.findall(m[0])) <= 15]
-    taken = [s[1:] for s in spans]
-    free = lambda start, end: not any(a < end and start < b for a, b in taken)
-    spans += [("iban", *s) for s in _ibans(text, free)]
+    taken = bytearray(len(text))  # 1 for each character of a span
+    for _, start, end in spans:
+        taken[start:end] = b"\1" * (end - start)
+    free = lambda start, end: taken.find(1, start, end) < 0
+    for start, end in _ibans(text, free):
+        taken[start:end] = b"\1" * (end - start)
+        spans.append(("iban", start, end))
     for m in _LOCAL_PHONE.finditer(text):
-        if _score(text, *m.span(), "local_phone", 0.3) >= LEAST_SCORE and free(*m.span()):
+        if free(*m.span()) and _score(text, *m.span(), "local_phone", 0.3) >= LEAST_SCORE:
             spans.append(("local_phone", *m.span()))
     return spans
 
