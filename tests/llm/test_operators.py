@@ -32,7 +32,7 @@ def texts() -> dict[int, str | None]:
         1: long, 2: long, 3: " ".join(near), 4: long.replace(" ", "\n "), 5: None, 6: "", 7: " \t\n", 8: "one two",
         9: "ONE two", 10: prose(2, 60) + " " + " ".join(long.split()[50:90]), 11: "é" * 70, 12: "x" + "é" * 70,
         13: prose(3, 30000), 14: "a" * 5000, 15: prose(4, 5), 16: "a  b\n\n c ",
-    }
+    }
 
 
 @pytest.fixture(scope="module")
@@ -135,7 +135,7 @@ def test_personal_data_needs_valid_checksums():
     assert found == [
         ("email", "a.b@c.example.org"), ("ip", "10.0.0.255"), ("card", "4111 1111 1111 1111"), ("phone", "+49 (30) 1234567"),
         ("iban", "DE89 3704 0044 0532 0130 00"), ("local_phone", "030 123 4567"),
-    ]
+    ]
     assert pii.find_spans(None) == pii.find_spans("") == []
 
 
