@@ -206,7 +206,11 @@ def name_year_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workbook_layout_check(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
-    """Accept or reject every incoming workbook; rejected ones go to a quarantine table."""
+    """Accept or reject every incoming workbook by its layout; rejected ones go to a quarantine table.
+
+    Only the sheet list and the header rows are decoded. A file that is damaged
+    further down passes here and is rejected by the load, which reads every row.
+    """
     from silverbook.sources import workbooks as wb
 
     decoded = wb.decode_workbooks(_files(spark, data_dir), with_rows=False)

@@ -112,7 +112,7 @@ def test_clusters_recover_planted_growth_despite_missing_years(spark):
         (m, y, 1000.0 * math.exp(rates[m % 3] * y))
         for m in range(60) for y in range(1, 23)
         if m < 30 or y > 12  # half of the members were founded late
-    ]
+    ]
     out = rows_of(Mo.growth_profile_clusters(planted_tables(spark, values), k=3))
     assert len(out) == 60 and len({c for _, c, _, _ in out}) == 3
     assert len({(m % 3, c) for m, c, _, _ in out}) == 3
