@@ -1,22 +1,23 @@
 """Quality selection by importance resampling.
 
 Two generative models of hashed n-grams are counted, one over the texts labelled
-clean (the target) and one over all texts (the raw corpus). The ratio of their
-probabilities tells how much more likely a text is among clean ones. Offensive
-texts differ from clean ones in few words, which such an average hides, so words
-that labelled toxic texts have far more often than clean ones are weighed on
-their own. Both figures are calibrated on labelled texts that the models
-haven't seen, which gives each text its log importance weight.
-
-The selection draws as many texts as have a positive weight: those with the
-largest sum of weight and Gumbel noise, which is sampling without replacement
+clean (the target) and one over all texts (the raw corpus). The importance weight
+of a text is the ratio of its probabilities under the two. Both models get the
+same pseudo-counts, so n-grams that are rare in the target hardly count.
+
+A toxicity filter goes first. Offensive texts differ from clean ones in few words,
+which a ratio over all words hides, so words that labelled toxic texts have far
+more often than clean ones are weighed on their own.
+
+Of the texts left, as large a share is drawn as the labels call good, by the
+largest sums of log weight and Gumbel noise. That is sampling without replacement
 in proportion to the weights.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +31,8 @@ from silverbook.sources.landed import read_table
 
 LABELLED_ROWS = 20_000  # labelled texts that the models are fitted on, at most
 BUCKETS = 1 << 16
-SHRINK = 3  # occurrences that an n-gram must be off from its expected count to matter
+PSEUDO_COUNT = 100  # added to each n-gram bucket of both models, at the size of the target
 LEAST_DEVIATION, LEAST_LOG_RATIO = 4, 3  # of a toxic word: standard deviations above its expected count, and log ratio
-TEMPERATURE = 0.1  # below 1, noise decides only between texts of nearly equal weight
 
 
 def _grams(body: TextSlice) -> tuple[np.ndarray, np.ndarray]:
@@ -99,33 +99,38 @@ def _toxic_marks(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Log ratio of each n-gram bucket, the toxic words with theirs, and the calibration."""
+    """Log ratio of each n-gram bucket, the toxic words with theirs, the odds of toxicity, and the share of good texts."""
 
     ratio: np.ndarray
-    toxic: tuple[np.ndarray, np.ndarray]
-    weights: np.ndarray
-
-    def measures(self, texts: pa.Array) -> np.ndarray:
-        """One row per text: 1, mean log ratio and toxic evidence. A text without words has 0 for both."""
-        n, body = len(texts), TextSlice(texts, fold_case=True)
-        grams, owner = _grams(body)
-        mean = np.bincount(owner, self.ratio[grams], n) / np.maximum(np.bincount(owner, minlength=n), 1)
-        marks, owner = _marks(body)
-        known, ratio = self.toxic
+    marks: tuple[np.ndarray, np.ndarray]
+    odds: np.ndarray
+    share: float
+
+    def log_weights(self, texts: pa.Array) -> np.ndarray:
+        """Log ratio of each text's probabilities as a target text and as a raw one; 0 without words."""
+        grams, owner = _grams(TextSlice(texts, fold_case=True))
+        return np.bincount(owner, self.ratio[grams], len(texts))
+
+    def toxic_evidence(self, texts: pa.Array) -> np.ndarray:
+        """One row per text: 1, and the summed log ratios of its toxic words, up to a bound."""
+        marks, owner = _marks(TextSlice(texts, fold_case=True))
+        known, ratio = self.marks
         hit = np.isin(marks, known)
-        toxic = np.bincount(owner[hit], ratio[np.searchsorted(known, marks[hit])], n)
-        return np.stack([np.ones(n), np.clip(mean, -0.2, 0.2) * 50, np.minimum(toxic, 30) / 5], axis=1)
+        found = np.bincount(owner[hit], ratio[np.searchsorted(known, marks[hit])], len(texts))
+        return np.stack([np.ones(len(texts)), np.minimum(found, 30) / 5], axis=1)
 
-    def log_weight(self, text: Column) -> Column:
-        """The log importance weight of each text."""
-        measures, weights = self.measures, self.weights
+    def judged(self, text: Column) -> Column:
+        """``log_weight`` and ``toxic`` of each text."""
+        log_weights, toxic_evidence, odds = self.log_weights, self.toxic_evidence, self.odds
 
-        @F.arrow_udf("double")
-        def weigh(texts: pa.Array) -> pa.Array:
-            parts = slices([pa.RecordBatch.from_arrays([texts], names=["text"])])
-            return pa.array(np.concatenate([[], *(measures(p.column("text")) @ weights for p in parts)]))
+        @F.arrow_udf("log_weight double, toxic boolean")
+        def judge(texts: pa.Array) -> pa.Array:
+            parts = [p.column("text") for p in slices([pa.RecordBatch.from_arrays([texts], names=["text"])])]
+            weights = np.concatenate([np.empty(0), *map(log_weights, parts)])
+            toxic = np.concatenate([np.empty(0, dtype=bool), *(toxic_evidence(p) @ odds > 0 for p in parts)])
+            return pa.StructArray.from_arrays([pa.array(weights), pa.array(toxic)], names=["log_weight", "toxic"])
 
-        return weigh(text)
+        return judge(text)
 
 
 def _calibrated(x: np.ndarray, clean: np.ndarray) -> np.ndarray:
@@ -142,33 +147,36 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit on ``docs (doc_id, text)`` and ``labels (doc_id, quality, toxic)``.
 
     Raw counts cover all texts. At most ``LABELLED_ROWS`` labelled texts, drawn
-    by a hash of the id, are used: one half for the models, the other for the
-    calibration. Labels with nulls are ignored, and repeated ids count once.
-    Without labelled texts every weight is 0.
+    by a hash of the id, are used: one half for the words of both models, the other
+    for the odds that these words make a text toxic. Labels with nulls are ignored,
+    and repeated ids count once. Without labelled texts every weight is 0, no text is
+    toxic, and all are good.
     """
     ship_package(docs.sparkSession)
-    known = labels.select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("clean"), (F.col("toxic") == 1).alias("toxic")).dropna()
-    sample = known.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS)
+    good, toxic = F.col("quality") == 1, F.col("toxic") == 1
+    known = labels.select("doc_id", (good & ~toxic).alias("clean"), toxic.alias("toxic")).dropna().dropDuplicates(["doc_id"])
+    n_clean, n_left = known.agg(F.count_if("clean"), F.count_if(~F.col("toxic"))).first()
+    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS)
     labelled = written(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").dropDuplicates(["text"]), "labelled")
     half = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == 0
     raw, target = _gram_counts(docs), _gram_counts(labelled.where(half & F.col("clean")))
-    ratio = np.log((target + SHRINK) / (raw * target.sum() / max(raw.sum(), 1) + SHRINK))
-    model = QualityModel(ratio, _toxic_marks(labelled.where(half)), np.zeros(3))
+    ratio = np.log((target + PSEUDO_COUNT) / (raw * target.sum() / max(raw.sum(), 1) + PSEUDO_COUNT))
+    model = QualityModel(ratio, _toxic_marks(labelled.where(half)), np.zeros(2), n_clean / n_left if n_left else 1.0)
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            x = model.measures(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([pa.array(x[:, 1]), pa.array(x[:, 2]), batch.column("clean")], names=["mean", "toxic", "clean"])
+            found = model.toxic_evidence(batch.column("text"))[:, 1]
+            yield pa.RecordBatch.from_arrays([pa.array(found), batch.column("toxic")], names=["found", "toxic"])
 
-    seen = labelled.where(~half).select("text", "clean").mapInArrow(measured, "mean double, toxic double, clean boolean").toPandas()
-    x = np.stack([np.ones(len(seen)), seen["mean"], seen["toxic"]], axis=1)
-    return QualityModel(ratio, model.toxic, _calibrated(x, seen["clean"].to_numpy(dtype=float)) if len(seen) else np.zeros(3))
+    seen = labelled.where(~half).select("text", "toxic").mapInArrow(measured, "found double, toxic boolean").toPandas()
+    evidence = np.stack([np.ones(len(seen)), seen["found"]], axis=1)
+    return replace(model, odds=_calibrated(evidence, seen["toxic"].to_numpy(dtype=float))) if len(seen) else model
 
 
 def selection_key(log_weight: Column, *seed: str) -> Column:
     """The log weight with Gumbel noise that depends only on the columns ``seed``."""
     uniform = (F.pmod(F.xxhash64(*seed), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    return log_weight / TEMPERATURE - F.log(-F.log(uniform))
+    return log_weight - F.log(-F.log(uniform))
 
 
 def kth_largest(df: DataFrame, column: str, k: int) -> float:
@@ -193,30 +201,26 @@ def kth_largest(df: DataFrame, column: str, k: int) -> float:
     return low
 
 
-def weighed(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id, log_weight, selection_key`` of every row, written once."""
-    scored = docs.select("doc_id", model.log_weight(F.col("text")).alias("log_weight"))
-    return written(scored.withColumn("selection_key", selection_key(F.col("log_weight"), "doc_id")), "weighed")
-
+def resampled(docs: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    """The sample: ``row, log_weight, selection_key``, where ``row`` holds the named columns of ``docs``, or all.
 
-def selected(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The sample: ``doc_id, log_weight, selection_key`` of the rows that stay.
-
-    Rows that tie with the last one stay too. Repeated rows have the same key
-    and share one decision. An empty table gives an empty sample.
+    Toxic texts take no part. Rows that tie with the last one drawn stay too.
+    Repeated rows have the same key and share one decision. Null and empty
+    texts have a log weight of 0. An empty table gives an empty sample.
     """
-    keys = weighed(docs, fit_quality(docs, labels))
-    return keys.where(F.col("selection_key") >= kth_largest(keys, "selection_key", keys.where("log_weight >= 0").count()))
+    model = fit_quality(docs, labels)
+    judged = docs.select(F.struct(*(columns or ["*"])).alias("row"), "doc_id", model.judged(F.col("text")).alias("found")).where("NOT found.toxic")
+    keyed = judged.select("row", "found.log_weight", selection_key(F.col("found.log_weight"), "doc_id").alias("selection_key"))
+    keyed = written(keyed, "weighed")
+    return keyed.where(F.col("selection_key") >= kth_largest(keyed, "selection_key", round(model.share * keyed.count())))
 
 
 def clean_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` in the sample, with all their columns."""
-    model = fit_quality(docs, labels)
-    keys = weighed(docs, model)
-    least = kth_largest(keys, "selection_key", keys.where("log_weight >= 0").count())
-    return docs.where(selection_key(model.log_weight(F.col("text")), "doc_id") >= least)
+    return resampled(docs, labels).select("row.*")
 
 
 def document_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean part of ``documents``, as a sample by importance."""
-    return selected(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    """The clean part of ``documents``, as a sample by importance: ``doc_id, log_weight, selection_key``."""
+    sample = resampled(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), "doc_id")
+    return sample.select("row.doc_id", "log_weight", "selection_key")

@@ -224,7 +224,7 @@ def test_quality_selection_keeps_clean_texts(spark):
     texts = [prose(i, 80) + {2: " buy!! now!!" * 40, 3: " grobnik snarfle"}.get(k, "") for i, k in enumerate(kinds)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(k != 2), int(k == 3)) for i, k in enumerate(kinds) if i < 300] + [(None, 1, None)], "doc_id long, quality int, toxic int")
-    kept = {r.doc_id for r in quality.selected(docs, labels).collect()}
+    kept = {r.doc_id for r in quality.clean_documents(docs, labels).collect()}
     right = sum((i in kept) == (k < 2) for i, k in enumerate(kinds) if i >= 300)
     assert right >= 95
 
@@ -234,5 +234,5 @@ def test_empty_tables(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert exact_dedup.copy_groups(docs).count() == near_dedup.near_duplicates(docs).count() == repeats.repeated_passages(docs).count() == 0
     assert packing.packed(docs, packing.default_tokenizer()).count() == secrets.secret_spans(docs).count() == pii.personal_data(docs).count() == 0
-    assert language_model.language_scores(docs, docs).count() == quality.selected(docs, labels).count() == 0
+    assert language_model.language_scores(docs, docs).count() == quality.clean_documents(docs, labels).count() == 0
     assert decontamination.benchmark_overlaps(docs, docs.withColumnRenamed("doc_id", "item_id")).count() == 0
