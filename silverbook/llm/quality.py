@@ -209,9 +209,10 @@ def resampled(docs: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
     texts have a log weight of 0. An empty table gives an empty sample.
     """
     model = fit_quality(docs, labels)
-    judged = docs.select(F.struct(*(columns or ["*"])).alias("row"), "doc_id", model.judged(F.col("text")).alias("found")).where("NOT found.toxic")
-    keyed = judged.select("row", "found.log_weight", selection_key(F.col("found.log_weight"), "doc_id").alias("selection_key"))
-    keyed = written(keyed, "weighed")
+    judged = docs.select(F.struct(*(columns or ["*"])).alias("row"), "doc_id", model.judged(F.col("text")).alias("found"))
+    keyed = judged.select("row", "found.*", selection_key(F.col("found.log_weight"), "doc_id").alias("selection_key"))
+    # A filter before the write would judge every text twice.
+    keyed = written(keyed, "weighed").where("NOT toxic").drop("toxic")
     return keyed.where(F.col("selection_key") >= kth_largest(keyed, "selection_key", round(model.share * keyed.count())))
 
 
