@@ -530,6 +530,14 @@ def silver_export_partitioned(spark: SparkSession, data_dir: str, export_root: s
     return durable.read_published(spark, root)
 
 
+def accounts_to_workbooks(spark: SparkSession, data_dir: str, release: int = LATEST_EDITION, export_root: str | None = None) -> DataFrame:
+    """Publish one edition as workbooks, state by state; return their cells as read back from the files."""
+    from silverbook.plans import workbook_export
+
+    tables = silver_of_edition(spark, data_dir, release)
+    return workbook_export.published_cells(spark, workbook_export.publish_workbooks(tables, export_root or scratch_folder(spark, "workbooks")))
+
+
 # -- streams ---------------------------------------------------------------------------
 
 
