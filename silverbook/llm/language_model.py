@@ -32,7 +32,7 @@ CLASSES = 32
 BUCKETS = 1 << 14
 FEATURES = 4
 ROUNDS = 2
-FREQUENT = 1 << 17  # words whose counts are sent to every task
+FREQUENT = 1 << 17  # words whose counts are sent to every task, at most
 CACHED = 4096  # tokens whose classes are weighed at once
 _PARTS = 64  # of the gradient, summed in parallel
 _END = np.uint64(0x5DEECE66D << 6)
@@ -111,6 +111,18 @@ def _trained(texts: DataFrame, prior: np.ndarray) -> np.ndarray:
     return weights
 
 
+def _most_frequent(counts: DataFrame) -> DataFrame:
+    """The words above the lowest count that at most ``FREQUENT`` words reach, to an eighth of a power of two."""
+    size = F.floor(8 * F.log2("n"))
+    left, least = FREQUENT, float("inf")
+    for at, words in sorted(counts.groupBy(size).count().collect(), reverse=True):
+        left -= words
+        if left < 0:
+            break
+        least = at
+    return counts.where(size >= least)
+
+
 def language_scores(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` for every row of ``docs``.
 
@@ -136,8 +148,7 @@ def language_scores(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id"
         mass[k], total, vocabulary = n + v + 1, total + n, vocabulary + v
     prior = np.log(mass / mass.sum()).astype(np.float32)
     weights = _trained(learned, prior)
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT)
-    frequent = top.toPandas().sort_values("word")
+    frequent = _most_frequent(counts).toPandas().sort_values("word")
     words, logs = frequent["word"].to_numpy(dtype=np.int64), np.log10(frequent["n"].to_numpy(dtype=float) + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

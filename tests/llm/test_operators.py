@@ -236,3 +236,11 @@ def test_empty_tables(spark):
     assert packing.packed(docs, packing.default_tokenizer()).count() == secrets.secret_spans(docs).count() == pii.personal_data(docs).count() == 0
     assert language_model.language_scores(docs, docs).count() == quality.clean_documents(docs, labels).count() == 0
     assert decontamination.benchmark_overlaps(docs, docs.withColumnRenamed("doc_id", "item_id")).count() == 0
+
+
+def test_scores_do_not_depend_on_which_words_are_sent(spark, docs, monkeypatch):
+    scores = lambda: {r.doc_id: (r.n_known, round(r.base_score, 6), round(r.score, 3)) for r in language_model.language_scores(docs, docs).collect()}
+    expected = scores()
+    for most in (0, 300):
+        monkeypatch.setattr(language_model, "FREQUENT", most)
+        assert scores() == expected
