@@ -21,12 +21,15 @@ def table_stream(
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files of ``folder`` named ``<name>.parquet`` (or matching ``name``)."""
-    pattern = name if any(ch in name for ch in "*?[") else f"{name}.parquet"
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Stream the table ``<folder>/<name>.parquet``, one file or a folder of them; ``name`` may be a pattern of several.
+
+    A stream takes a single file only through a pattern, so the plain name is turned into one.
+    """
+    pattern = name if any(ch in name for ch in "*?[") else f"{name}[.]parquet"
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def batch_folder(root: str, batch_id: int) -> str:

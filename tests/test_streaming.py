@@ -33,6 +33,12 @@ def test_odd_rows(spark, odd_dir, name):
     assert same_rows(rows_of(getattr(jobs, name)(spark, odd_dir)), duck(odd_dir, CASES[name]))
 
 
+@pytest.mark.parametrize("name", ["stream_late_delivery_watermark", "stream_manifest_dedup"])
+def test_tables_may_be_folders_of_files(spark, mid_dir, tmp_path, name):
+    read_table(spark, mid_dir, "release_manifest").repartition(3).write.parquet(f"{tmp_path}/release_manifest.parquet")
+    assert same_rows(rows_of(getattr(jobs, name)(spark, str(tmp_path))), duck(mid_dir, CASES[name]))
+
+
 def _split(df, folder: str, name: str, parts: list, order: str, of: int | None = None):
     """Write slices ``parts`` of ``df`` (cut into ``of`` slices by ``order``) as files ``<name>_<i>.parquet``."""
     import pyarrow.parquet as pq
