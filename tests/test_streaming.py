@@ -33,9 +33,10 @@ def test_odd_rows(spark, odd_dir, name):
     assert same_rows(rows_of(getattr(jobs, name)(spark, odd_dir)), duck(odd_dir, CASES[name]))
 
 
-@pytest.mark.parametrize("name", ["stream_late_delivery_watermark", "stream_manifest_dedup"])
+@pytest.mark.parametrize("name", sorted(CASES))
 def test_tables_may_be_folders_of_files(spark, mid_dir, tmp_path, name):
-    read_table(spark, mid_dir, "release_manifest").repartition(3).write.parquet(f"{tmp_path}/release_manifest.parquet")
+    for table in ("sheet_rows", "release_manifest"):
+        read_table(spark, mid_dir, table).repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
     assert same_rows(rows_of(getattr(jobs, name)(spark, str(tmp_path))), duck(mid_dir, CASES[name]))
 
 
