@@ -16,10 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from silverbook.functions.columns import cell_kind, number_or_null
 from silverbook.layout import DEFAULT_LAYOUT, Layout
 from silverbook.operators.dimensions import dim_uf, lookup_state_key, split_label
-from silverbook.operators.reshape import municipality_rows
+from silverbook.operators.reshape import municipality_rows, typed_cells
 from silverbook.session import task_count
 from silverbook.sources.landed import distinct_deliveries
 from silverbook.sources.sinks import TableStore
@@ -47,12 +46,6 @@ def _member_rows(sheet_rows: DataFrame, layout: Layout) -> DataFrame:
     return known.select("delivery_id", F.col("nome_municipio").alias("name"), "sigla_uf", "sheet_index", *layout.year_cols)
 
 
-def _cell(text: str, layout: Layout) -> Column:
-    """A filled cell as (junk text, number). Of several cells, the greatest is junk if there is any, else the greatest number."""
-    junk = F.when(cell_kind(text, layout.suppressed) == "junk", F.col(text))
-    return F.when(F.col(text).isNotNull(), F.struct(junk.alias("junk"), number_or_null(text).alias("valor")))
-
-
 def value_spans(member_rows: DataFrame, spans: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """The history of all values in ``member_rows``: ``name, sigla_uf, measure, ano, known_from, known_to, valor``.
 
@@ -61,9 +54,10 @@ def value_spans(member_rows: DataFrame, spans: DataFrame, layout: Layout = DEFAU
     measures are worked out from that one group.
     """
     entries = (
-        member_rows.join(spans, "delivery_id")
+        typed_cells(member_rows, layout)
+        .join(spans, "delivery_id")
         .groupBy(*MEMBER, "sheet_index", "release", "since", "until")
-        .agg(*(F.max(_cell(c, layout)).alias(c) for c in layout.year_cols))
+        .agg(*(F.max(c).alias(c) for c in layout.year_cols))
         .select(*MEMBER, F.struct("sheet_index", "release", "since", "until", F.array(*layout.year_cols).alias("cells")).alias("entry"))
         .repartition(task_count(member_rows.sparkSession), *MEMBER)
         .groupBy(*MEMBER)
@@ -73,31 +67,37 @@ def value_spans(member_rows: DataFrame, spans: DataFrame, layout: Layout = DEFAU
     def counts(e: Column, moment: Column) -> Column:
         return (e["since"] <= moment) & (e["until"].isNull() | (e["until"] > moment))
 
-    def of_year(sheet: int) -> Column:
-        """For each year, the filled cells of one sheet with the time they count."""
-        mine = F.filter("entries", lambda e: e["sheet_index"] == sheet)
-        year = F.sequence(F.lit(0), F.lit(len(layout.years) - 1))
-        cells = F.transform(year, lambda y: F.filter(
-            F.transform(mine, lambda e: F.struct(e["release"].alias("release"), e["since"].alias("since"), e["until"].alias("until"), F.get(e["cells"], y).alias("cell"))),
-            lambda c: c["cell"].isNotNull(),
-        ))
-        return F.transform(cells, lambda c, y: F.struct(F.lit(layout.measures[sheet]).alias("measure"), (y + layout.first_year).alias("ano"), c.alias("cells")))
-
     moments = F.array_sort(F.array_distinct(F.array_compact(F.concat(F.transform("entries", lambda e: e["since"]), F.transform("entries", lambda e: e["until"])))))
     members = F.filter("entries", lambda e: e["sheet_index"] == 0)  # an edition's members come from its GDP sheet
-    series = entries.select(
+    known = entries.select(
         *MEMBER,
+        "entries",
         moments.alias("moments"),
         F.transform(members, lambda e: F.struct(e["release"].alias("release"), e["since"].alias("since"), e["until"].alias("until"))).alias("members"),
-        F.inline(F.concat(*(of_year(s) for s in range(len(layout.measures))))),
-    ).where(F.size("cells") > 0)
+    )
+    blank = F.array_repeat(F.lit(None).cast("struct<release: int, cell: struct<junk: string, valor: double>>"), len(layout.years))
 
-    def current(moment: Column) -> Column:
-        live = F.filter("cells", lambda c: counts(c, moment) & F.exists("members", lambda m: (m["release"] == c["release"]) & counts(m, moment)))
-        newest = F.array_max(F.transform(live, lambda c: F.struct(c["release"].alias("release"), c["cell"].alias("cell"))))
-        return F.struct(moment.alias("known_from"), newest["cell"].alias("cell"))
+    def current(sheet: int) -> Column:
+        """The current cells of all years at every moment: which deliveries count is the same for each year, so it is found once."""
+        return F.transform("moments", lambda moment: newest_cells(sheet, moment))
+
+    def newest_cells(sheet: int, moment: Column) -> Column:
+        live = F.filter("entries", lambda e: (e["sheet_index"] == sheet) & counts(e, moment) & F.exists("members", lambda m: (m["release"] == e["release"]) & counts(m, moment)))
+        return F.aggregate(live, blank, lambda newest, e: F.zip_with(
+            newest, e["cells"], lambda n, c: F.greatest(n, F.when(c.isNotNull(), F.struct(e["release"].alias("release"), c.alias("cell"))))
+        ))
+
+    def of_year(sheet: int) -> Column:
+        """For each year, its current cell at every moment."""
+        return F.transform(F.sequence(F.lit(0), F.lit(len(layout.years) - 1)), lambda y: F.struct(
+            F.lit(layout.measures[sheet]).alias("measure"),
+            (y + layout.first_year).alias("ano"),
+            F.zip_with("moments", layout.measures[sheet], lambda m, cells: F.struct(m.alias("known_from"), F.get(cells, y)["cell"].alias("cell"))).alias("states"),
+        ))
 
-    states = series.select(*MEMBER, "measure", "ano", F.transform("moments", current).alias("states"))
+    sheets = range(len(layout.measures))
+    held = known.select(*MEMBER, "moments", *(current(s).alias(layout.measures[s]) for s in sheets))
+    states = held.select(*MEMBER, F.inline(F.concat(*(of_year(s) for s in sheets))))
     begins = F.filter("states", lambda s, i: (i == 0) | ~s["cell"].eqNullSafe(F.get("states", i - 1)["cell"]))
     runs = states.withColumn("runs", begins).withColumn(
         "runs", F.transform("runs", lambda r, i: F.struct(r["known_from"].alias("known_from"), F.get("runs", i + 1)["known_from"].alias("known_to"), r["cell"].alias("cell")))

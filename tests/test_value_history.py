@@ -92,3 +92,13 @@ def test_junk_fails_only_if_it_was_current(spark, deliveries):
     with pytest.raises(Exception, match="unparsable cell text: n/d"):
         V.take_in(store, sheet_rows, manifest.where("delivery_id <> 5"))
     assert not store.exists(V.HISTORY_TABLE)
+
+
+def test_greatest_cell_is_junk_if_there_is_any(spark):
+    from silverbook.operators.reshape import typed_cells
+
+    texts = ["1.5", "...", None, "n/d", "2\n", "-3e1"]
+    table = spark.createDataFrame([(t,) for t in texts], "ano_2002 string").select("*", *(F.lit(None).cast("string").alias(c) for c in YEARS[1:]))
+    cells = typed_cells(table).select("ano_2002")
+    assert [r[0] and tuple(r[0]) for r in cells.collect()] == [(None, 1.5), (None, None), None, ("n/d", None), ("2\n", None), (None, -30.0)]
+    assert tuple(cells.agg(F.max("ano_2002")).first()[0]) == ("n/d", None)
