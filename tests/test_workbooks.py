@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from silverbook.plans.silver import load_silver_from_workbooks
 from silverbook.session import scratch_folder
+from silverbook.layout import DEFAULT_LAYOUT
 from silverbook.sources import workbooks as wb
 from silverbook.sources.sinks import TableStore
 from tests.conftest import rows_of
@@ -112,3 +113,15 @@ def test_load_registers_tables_for_sql(spark):
     assert counts == {"pib": 5, "imp": 2, "valor_add": 1}
     facts = rows_of(spark.sql("SELECT count(*) FROM silver_sql_check.fact_pib"))
     assert facts == [(5,)]
+
+
+def test_a_parsed_sheet_is_dropped_before_the_next(monkeypatch):
+    import pyarrow as pa
+
+    held, rows = [], wb.Workbook.rows
+    monkeypatch.setattr(wb.Workbook, "rows", lambda book, *span: held.append(len(book._parsed)) or rows(book, *span))
+    book = build_xlsx([measure_sheet(title, [[None, "2002"], ["Alfa (SP)", "1"]]) for title in "abc"])
+    files = pa.RecordBatch.from_pydict({"path": ["x.xlsx"], "content": [bytes(book)]})
+    records = [r for batch in wb._decoder(DEFAULT_LAYOUT, range(3), True)(iter([files])) for r in batch.to_pylist()]
+    assert [r["record"] for r in records].count("row") == 6
+    assert held == [0] * 6
