@@ -98,3 +98,9 @@ def test_renames_among_common_values(spark):
             if equal >= 5:
                 expected.append((2022, "SP", a[:-5], b[:-5], equal, 8))
     assert sorted(rows_of(renames.renamed_municipalities(table))) == sorted(expected)
+
+
+def test_panel_moves_all_years_of_a_row_together(spark):
+    """One row per cell would repeat the municipality's keys 22 times in every shuffle."""
+    table = with_all_years(spark.createDataFrame([(2021, 0, "Alfa (SP)", "1")], "edition int, sheet_index int, localidade string, ano_2002 string"))
+    assert "Expand" not in panel.accounts_panel(table)._jdf.queryExecution().executedPlan().toString()
