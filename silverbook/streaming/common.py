@@ -24,9 +24,10 @@ def table_stream(
     """Stream the table ``<folder>/<name>.parquet``, one file or a folder of them; ``name`` may be a pattern of several.
 
     A stream takes a single file only through a pattern, so the plain name is turned into one.
+    Below a pattern Spark finds partition columns only with a base path.
     """
     pattern = name if any(ch in name for ch in "*?[") else f"{name}[.]parquet"
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("basePath", folder)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(f"{folder.rstrip('/')}/{pattern}")

@@ -40,6 +40,13 @@ def test_tables_may_be_folders_of_files(spark, mid_dir, tmp_path, name):
     assert same_rows(rows_of(getattr(jobs, name)(spark, str(tmp_path))), duck(mid_dir, CASES[name]))
 
 
+@pytest.mark.parametrize("name", ["stream_late_delivery_watermark", "stream_state_year_totals"])
+def test_tables_may_be_partitioned(spark, mid_dir, tmp_path, name):
+    for table, column in (("sheet_rows", "sheet_index"), ("release_manifest", "kind")):
+        read_table(spark, mid_dir, table).write.partitionBy(column).parquet(f"{tmp_path}/{table}.parquet")
+    assert same_rows(rows_of(getattr(jobs, name)(spark, str(tmp_path))), duck(mid_dir, CASES[name]))
+
+
 def _split(df, folder: str, name: str, parts: list, order: str, of: int | None = None):
     """Write slices ``parts`` of ``df`` (cut into ``of`` slices by ``order``) as files ``<name>_<i>.parquet``."""
     import pyarrow.parquet as pq
