release_upsert_facts: merge whole series before unfolding their years

Symptom: merging all editions into a new current-facts table sorts every single cell twice, and the sorts spill once a task's share of the cells outgrows its memory.
Evidence: on 906,287 landed rows the two aggregations take up to 339 MB in one task and shuffle 14.3 million cells. With a 1.4 GB heap for six tasks they spill 549 MB.
Fix: a new table takes the newest cell of each year while the years still lie side by side in one row, and unfolds them last. Upserts into a table that exists merge single cells as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1205 -> 795 s, shuffle 8.09 -> 3.60 GB, spill 0.39 -> 0.00 GB, read 1.66 -> 1.28 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 1085 -> 355 MB; at 6 GB of input CPU 5517 -> 3082 s, shuffle 49.73 -> 21.94 GB, spill 2.31 -> 0.00 GB, read 9.97 -> 7.65 GB, longest task 31 -> 27 s, peak JVM execution memory of a task 1085 -> 355 MB; with hot keys, at 1 GB of input CPU 1139 -> 769 s, shuffle 8.09 -> 3.60 GB, spill 0.34 -> 0.00 GB, read 1.66 -> 1.28 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 1085 -> 355 MB.

@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from silverbook.functions.columns import cell_kind, number_or_null, strict_double
+from silverbook.functions.columns import cell_kind, number_or_null, strict_double, year_from_column
 from silverbook.layout import DEFAULT_LAYOUT, Layout
 from silverbook.operators.dimensions import dim_uf, member_rows
 from silverbook.operators.reshape import unpivot_years
@@ -24,23 +24,31 @@ from silverbook.plans.edition_sql import ALL_EDITIONS_PRELUDE
 from silverbook.plans.quality import classify_rows
 from silverbook.sources.sinks import TableStore
 
-KEY = ["name", "sigla_uf", "measure", "ano"]
+SERIES = ["name", "sigla_uf", "measure"]
+KEY = [*SERIES, "ano"]
 
 
-def member_cells(rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-    """Non-blank cells of rows that reach the facts of their own edition.
+def member_series(rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Rows that reach the facts of their own edition: ``release, name, sigla_uf, measure`` and the year columns.
 
-    ``release, name, sigla_uf, measure, ano, texto``; rows must carry
-    ``release`` and ``sheet_index`` (all three measure sheets).
+    ``rows`` must carry ``release`` and ``sheet_index`` (all three measure sheets).
     """
     kept = classify_rows(rows, layout, by_release=True).where(F.col("reason").isNull())
     measure = F.element_at(F.array(*[F.lit(m) for m in layout.measures]), F.col("sheet_index") + 1)
-    wide = kept.select(
+    return kept.select(
         "release", F.col("nome_municipio").alias("name"), "sigla_uf", measure.alias("measure"), *layout.year_cols
     )
-    long = unpivot_years(wide, ["release", "name", "sigla_uf", "measure"], layout, value_col="texto")
-    year = F.replace("coluna_ano", F.lit(layout.year_prefix), F.lit("")).cast("int")
-    return long.select("release", "name", "sigla_uf", "measure", year.alias("ano"), "texto")
+
+
+def series_cells(series: DataFrame, ids: list[str], value_col: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """One row for each filled year of ``series``: ``ids, ano, value_col``."""
+    long = unpivot_years(series, ids, layout, value_col=value_col)
+    return long.select(*ids, year_from_column("coluna_ano", layout.year_prefix).alias("ano"), value_col)
+
+
+def member_cells(rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """The filled cells of :func:`member_series`: ``release, name, sigla_uf, measure, ano, texto``."""
+    return series_cells(member_series(rows, layout), ["release", *SERIES], "texto", layout)
 
 
 def edition_series(rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
@@ -110,31 +118,45 @@ def merge_edition(current: DataFrame | None, cells: DataFrame, layout: Layout =
 
     For every key the cells publish, the newest edition's value replaces the
     held one unless a later edition already holds the key; other keys stay.
-    Held rows and new cells meet in one aggregation by key (one shuffle). Text
-    that is no number is carried along and fails the job only where it wins, so
-    superseded cells are never parsed.
+    Text that is no number is carried along and fails the job only where it
+    wins, so superseded cells are never parsed.
+
+    ``cells`` are rows of :func:`member_cells` or :func:`member_series`. Whole
+    series are merged before their years are unfolded, so a task sorts one row
+    instead of one for each year. Held rows are single cells and meet new cells
+    in one aggregation by key, so with a held table give single cells.
     """
-    junk = F.when(cell_kind("texto", layout.suppressed) == "junk", F.col("texto"))
+
     # The greatest entry wins: newest edition, new before held, then unreadable text, then the greatest number.
-    both = cells.select(*KEY, _entry(F.col("release"), F.lit(True), junk, number_or_null("texto")))
+    def new(text: str) -> Column:
+        junk = F.when(cell_kind(text, layout.suppressed) == "junk", F.col(text))
+        return _entry(F.col("release"), F.lit(True), junk, number_or_null(text))
+
+    single = "texto" in cells.columns
+    if single:
+        entries = cells.select(*KEY, new("texto").alias("entry"))
+    else:
+        newest = (F.max(F.when(F.col(c).isNotNull(), new(c))).alias(c) for c in layout.year_cols)
+        entries = series_cells(cells.groupBy(*SERIES).agg(*newest), SERIES, "entry", layout)
     if current is not None:
-        both = both.unionByName(current.select(*KEY, _entry(F.col("edition"), F.lit(False), F.lit(None), F.col("valor"))))
-    won = both.groupBy(*KEY).agg(F.max("entry").alias("entry"))
+        held = _entry(F.col("edition"), F.lit(False), F.lit(None), F.col("valor"))
+        entries = entries.unionByName(current.select(*KEY, held.alias("entry")))
+    won = entries.groupBy(*KEY).agg(F.max("entry").alias("entry")) if single or current is not None else entries
     failed = F.raise_error(F.concat(F.lit("unparsable cell text: "), F.col("entry.junk"))).cast("double")
     return won.select(*KEY, F.when(F.col("entry.junk").isNotNull(), failed).otherwise(F.col("entry.valor")).alias("valor"), "entry.edition")
 
 
 def _entry(edition: Column, new: Column, junk: Column, valor: Column) -> Column:
-    return F.struct(edition.cast("int").alias("edition"), new.alias("new"), junk.cast("string").alias("junk"), valor.alias("valor")).alias("entry")
+    return F.struct(edition.cast("int").alias("edition"), new.alias("new"), junk.cast("string").alias("junk"), valor.alias("valor"))
 
 
 def upsert_editions(
     store: TableStore, rows: DataFrame, releases: Iterable[int], layout: Layout = DEFAULT_LAYOUT
 ) -> DataFrame:
     """Merge editions into the durable current-facts table in one pass; return it."""
-    cells = member_cells(rows, layout).where(F.col("release").isin(list(releases)))
     current = store.read(UPSERT_TABLE) if store.exists(UPSERT_TABLE) else None
-    store.replace(merge_edition(current, cells, layout), UPSERT_TABLE)
+    cells = member_series(rows, layout) if current is None else member_cells(rows, layout)
+    store.replace(merge_edition(current, cells.where(F.col("release").isin(list(releases))), layout), UPSERT_TABLE)
     return store.read(UPSERT_TABLE)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from silverbook import jobs
+from silverbook.layout import DEFAULT_LAYOUT
 from silverbook.plans import durable as U
 from silverbook.plans import revisions as R
 from silverbook.session import scratch_folder
@@ -75,3 +76,44 @@ def test_merge_parses_only_winning_cells(spark):
     assert sorted(rows_of(current)) == [("A", "SP", "pib", 2020, 3.0, 2024), ("B", "SP", "pib", 2020, 7.0, 2023)]
     with pytest.raises(Exception, match="unparsable"):
         rows_of(merge_edition(None, old))
+
+
+def test_new_table_merges_whole_series(spark):
+    year_cols = DEFAULT_LAYOUT.year_cols
+    schema = ", ".join(["release int", "sheet_index int", "localidade string", *(f"{c} string" for c in year_cols)])
+
+    def row(release, sheet, label, *cells):
+        return (release, sheet, label, *cells, *[None] * (len(year_cols) - len(cells)))
+
+    # Made-up rows: repeats, blank cells, superseded junk, a label without a GDP row and rows without a municipality.
+    rows = spark.createDataFrame(
+        [
+            row(2023, 0, "A (SP)", "1", "2,5", "3", "..."),
+            row(2024, 0, "A (SP)", "9", "8", None, "..."),
+            row(2024, 0, "A (SP)", "10", "...", None, "..."),
+            row(2023, 0, "B (SP)", "7"),
+            row(2024, 0, "B (SP)"),
+            row(2024, 1, "C (SP)", "5"),
+            row(2024, 0, None, "5"),
+            row(2024, 0, "Nota (XX)", "5"),
+        ],
+        schema,
+    )
+    merged = R.merge_edition(None, R.member_series(rows))
+    expected = [
+        ("A", "SP", "pib", 2002, 10.0, 2024), ("A", "SP", "pib", 2003, 8.0, 2024), ("A", "SP", "pib", 2004, 3.0, 2023),
+        ("A", "SP", "pib", 2005, None, 2024), ("B", "SP", "pib", 2002, 7.0, 2023),
+    ]
+    assert same_rows(rows_of(merged), expected)
+    assert same_rows(rows_of(R.merge_edition(None, R.member_cells(rows))), expected)
+    assert same_rows(rows_of(R.merge_edition(merged, R.member_series(rows))), expected)
+
+    class Recorded(TableStore):
+        def replace(self, df, name, partition_by=None):
+            self.plan = df._jdf.queryExecution().optimizedPlan().toString()
+            return super().replace(df, name, partition_by)
+
+    store = Recorded(spark, scratch_folder(spark, "series"), register=False)
+    assert same_rows(rows_of(R.upsert_editions(store, rows, [2023, 2024])), expected)
+    assert store.plan.index("Expand") < store.plan.index("Aggregate")  # years are unfolded last
+    assert same_rows(rows_of(R.upsert_editions(store, rows, [2023])), expected)
