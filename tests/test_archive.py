@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from silverbook import jobs
+from silverbook.layout import DEFAULT_LAYOUT
 from silverbook.plans.archive import SILVER_EDITION_ARCHIVE_SQL, EditionArchive
 from silverbook.sources.sinks import OverlappingLoad, TableStore
 from tests.conftest import duck, rows_of, same_rows
@@ -59,3 +60,24 @@ def test_of_overlapping_loads_one_fails_and_tables_stay_together(spark, tmp_path
     assert len(list((tmp_path / "silver" / "members").iterdir())) == 2
     first.replace_all(tables(4))
     assert [second.read(t).count() for t in ("members", "values")] == [4, 4]
+
+
+def test_landed_rows_are_read_once(spark, monkeypatch):
+    years, read = DEFAULT_LAYOUT.year_cols, spark.sparkContext.accumulator(0)
+    # Made-up rows: a repeated label, a missing one, and an edition without any municipality.
+    labels = [(2022, 0, "A (SP)"), (2022, 0, "A (SP)"), (2022, 1, "A (SP)"), (2022, 0, None), (2023, 0, "Nota")]
+
+    def landed(r):
+        read.add(1)
+        return (*r, "1", *[None] * (len(years) - 1))
+
+    schema = ", ".join(["release int", "sheet_index int", "localidade string", *(f"{c} string" for c in years)])
+    rows = spark.createDataFrame(spark.sparkContext.parallelize(labels, 2).map(landed), schema)
+    monkeypatch.setattr(jobs, "_all_measure_rows", lambda *_: rows)
+    found = jobs.silver_edition_archive(spark, "unused").groupBy("edition", "table_name").count().collect()
+    assert read.value == len(labels)
+    seeds = {"dim_uf": 27, "dim_tempo": len(years)}
+    assert {(r.edition, r.table_name): r["count"] for r in found} == {
+        **{(e, t): n for e in (2022, 2023) for t, n in seeds.items()},
+        (2022, "dim_municipio"): 1, (2022, "fact_pib"): 2, (2022, "fact_imp"): 1,
+    }
